@@ -72,13 +72,18 @@ def related_rows(
 ) -> dict[str, DataFrame]:
     """Every row of each log that belongs to the given opportunities (contract log through quotes)."""
     ids = opp_ids.select("opp_id").distinct()
-    ms = milestones.join(ids, "opp_id", "left_semi")
+
+    def members(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+        # A semi-join keeps each row once whatever the key multiplicity; columns keep their order.
+        return df.join(keys, key, "left_semi").select(*df.columns)
+
+    ms = members(milestones, ids, "opp_id")
     quotes = ms.where(F.col("quote_id").isNotNull()).select("quote_id").distinct()
     return {
-        "stage_history": stage_history.join(ids, "opp_id", "left_semi"),
+        "stage_history": members(stage_history, ids, "opp_id"),
         "milestones": ms,
-        "support_requests": support_requests.join(ids, "opp_id", "left_semi"),
-        "contract_log": contract_log.join(quotes, "quote_id", "left_semi"),
+        "support_requests": members(support_requests, ids, "opp_id"),
+        "contract_log": members(contract_log, quotes, "quote_id"),
     }
 
 
