@@ -40,10 +40,27 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def duck(sf001):
+    con = _views(sf001)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+def _views(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd):
+    con = _views(odd)
     yield con
     con.close()
 
