@@ -52,9 +52,21 @@ def _ensure_checkpoints(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
-def split(rows: DataFrame, test_share: float, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """Seeded train / test split of the rows (every row lands in exactly one side)."""
-    train, test = rows.randomSplit([1.0 - test_share, test_share], seed=seed)
+SPLIT_BUCKETS = 1_000_000
+
+
+def split(rows: DataFrame, test_share: float, keys: list[str], seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """Seeded train / test split decided by a hash of each row's key columns.
+
+    Unlike ``randomSplit``, the side of a row does not depend on partition
+    layout or row order, so recomputing the input (after a lost executor or
+    a different adaptive plan) gives the same split and every row lands on
+    exactly one side.  The key columns are dropped from both sides.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)), F.lit(SPLIT_BUCKETS))
+    flagged = rows.withColumn("_test", bucket < F.lit(int(test_share * SPLIT_BUCKETS)))
+    train = flagged.where(~F.col("_test")).drop("_test", *keys)
+    test = flagged.where(F.col("_test")).drop("_test", *keys)
     return train.persist(StorageLevel.MEMORY_AND_DISK), test
 
 
@@ -92,11 +104,12 @@ def price_model(spark: SparkSession, price_lines: DataFrame, model_dir: str) ->
     rows = price_lines.where(
         F.col("recurring").isNotNull() & F.col("country").isNotNull() & F.col("level4").isNotNull()
     ).select(
+        "product_instance",
         "country",
         "level4",
         (F.col("recurring") + F.coalesce(F.col("one_time"), F.lit(0))).cast("double").alias("label"),
     )
-    train, test = split(rows, 0.2)
+    train, test = split(rows, 0.2, ["product_instance"])
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=["country", "level4"], outputCols=["country_idx", "level4_idx"], handleInvalid="keep"),
@@ -172,10 +185,10 @@ def product_name_terms(price_lines: DataFrame) -> DataFrame:
 def product_text_regression(spark: SparkSession, price_lines: DataFrame) -> DataFrame:
     """Linear regression of recurring charge on hashed product-name terms; 80/20 held-out scores."""
     rows = price_lines.where(F.col("recurring").isNotNull() & F.col("product_name").isNotNull()).select(
-        "product_name", F.col("recurring").cast("double").alias("label")
+        "product_instance", "product_name", F.col("recurring").cast("double").alias("label")
     )
     data = name_terms(rows, "product_name").withColumnRenamed("terms", "features")
-    train, test = split(data, 0.2)
+    train, test = split(data, 0.2, ["product_instance"])
     model = LinearRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0).fit(train)
     scores = regression_scores(model.transform(test), train)
     n_train = train.count()
@@ -187,6 +200,7 @@ def closed_opportunities(opportunities: DataFrame) -> DataFrame:
     """Closed opportunities with a booking: label 1 if won, log booking, segment and region (NULL a category)."""
     rows = opportunities.where(F.col("stage").isin(*CLOSED_STAGES) & F.col("booking").isNotNull())
     return rows.select(
+        "opp_id",
         F.when(F.col("stage") == "5 Closed Won", 1.0).otherwise(0.0).alias("label"),
         F.log(F.col("booking").cast("double")).alias("log_booking"),
         F.coalesce(F.col("segment"), F.lit(NULL_CATEGORY)).alias("segment"),
@@ -209,7 +223,7 @@ def _one_hot_features(rows: DataFrame, categories: list[str], numeric: list[str]
 def won_svm(spark: SparkSession, opportunities: DataFrame, model_dir: str) -> DataFrame:
     """Linear SVM (hinge loss, 100 iterations) of winning; 60/40 held-out AUC of raw scores; saved and reloaded."""
     rows = closed_opportunities(opportunities)
-    train, test = split(rows, 0.4)
+    train, test = split(rows, 0.4, ["opp_id"])
     features = _one_hot_features(train, ["segment", "region"], ["log_booking"])
     model = LinearSVC(maxIter=100).fit(features.transform(train))
     model.write().overwrite().save(model_dir)
@@ -233,7 +247,7 @@ def won_svm_l1(spark: SparkSession, opportunities: DataFrame) -> DataFrame:
     from pyspark.mllib.regression import LabeledPoint
 
     rows = closed_opportunities(opportunities)
-    train, test = split(rows, 0.4)
+    train, test = split(rows, 0.4, ["opp_id"])
     features = _one_hot_features(train, ["segment", "region"], ["log_booking"])
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True).fit(
         features.transform(train)
@@ -264,12 +278,13 @@ def product_family_classifier(spark: SparkSession, price_lines: DataFrame, model
         & F.col("country").isNotNull()
         & F.col("level1").isNotNull()
     ).select(
+        "product_instance",
         "level1",
         "country",
         F.log1p(F.greatest(F.col("recurring").cast("double"), F.lit(0.0))).alias("log_recurring"),
         F.log1p(F.greatest(F.col("one_time").cast("double"), F.lit(0.0))).alias("log_one_time"),
     )
-    train, test = split(rows, 0.3)
+    train, test = split(rows, 0.3, ["product_instance"])
     label = StringIndexer(inputCol="level1", outputCol="label", handleInvalid="keep").fit(train)
     features = _one_hot_features(train, ["country"], ["log_recurring", "log_one_time"])
 
@@ -296,15 +311,25 @@ def _majority_share(train: DataFrame, test: DataFrame, column: str) -> float:
 
 
 def won_gbt_classifier(spark: SparkSession, opportunities: DataFrame) -> DataFrame:
-    """Boosted trees (50, depth 6) of winning; probability = sigmoid of the weighted tree sum; 70/30 held-out."""
+    """Boosted trees (50, depth at most 6) of winning; probability = sigmoid of the weighted tree sum; 70/30 held-out."""
     _ensure_checkpoints(spark)
     rows = closed_opportunities(opportunities)
-    train, test = split(rows, 0.3)
+    train, test = split(rows, 0.3, ["opp_id"])
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=["segment", "region"], outputCols=["segment_idx", "region_idx"], handleInvalid="keep"),
             VectorAssembler(inputCols=["log_booking", "segment_idx", "region_idx"], outputCol="features"),
-            GBTClassifier(maxIter=50, maxDepth=6, seed=SEED, checkpointInterval=10),
+            # Shallow, subsampled trees: closed opportunities are few per segment and region,
+            # and depth-6 trees overfit them.
+            GBTClassifier(
+                maxIter=50,
+                maxDepth=2,
+                stepSize=0.05,
+                subsamplingRate=0.8,
+                minInstancesPerNode=10,
+                seed=SEED,
+                checkpointInterval=10,
+            ),
         ]
     )
     model = pipeline.fit(train)
@@ -331,9 +356,14 @@ def charge_gbt_regression(spark: SparkSession, price_lines: DataFrame) -> DataFr
         & F.col("level2").isNotNull()
         & F.col("country").isNotNull()
     ).select(
-        "level1", "level2", "country", F.col("one_time").cast("double").alias("one_time"), F.col("recurring").cast("double").alias("label")
+        "product_instance",
+        "level1",
+        "level2",
+        "country",
+        F.col("one_time").cast("double").alias("one_time"),
+        F.col("recurring").cast("double").alias("label"),
     )
-    train, test = split(rows, 0.3)
+    train, test = split(rows, 0.3, ["product_instance"])
     indexer = StringIndexer(
         inputCols=["level1", "level2", "country"], outputCols=["l1", "l2", "c"], handleInvalid="keep"
     ).fit(train)
@@ -381,12 +411,13 @@ def price_bucket_forest(spark: SparkSession, price_lines: DataFrame) -> DataFram
     """Random forest of a site total's price bucket from country and offer; 70/30 held-out accuracy."""
     buckets = price_buckets(price_lines)
     rows = buckets.join(product_offer(price_lines), "product_code", "left").select(
+        *[F.col(c).alias(f"_key_{c}") for c in BUCKET_COLUMNS],
         F.col("bucket").cast("double").alias("bucket"),
         F.col("total").cast("double").alias("total"),
         F.coalesce(F.col("country"), F.lit(NULL_CATEGORY)).alias("country"),
         F.coalesce(F.col("level4"), F.lit(NULL_CATEGORY)).alias("level4"),
     )
-    train, test = split(rows, 0.3)
+    train, test = split(rows, 0.3, [f"_key_{c}" for c in BUCKET_COLUMNS])
     formula = RFormula(formula="total ~ country + level4", featuresCol="features", labelCol="formula_label", handleInvalid="keep")
     pipeline = Pipeline(stages=[formula, RandomForestClassifier(labelCol="bucket", numTrees=40, maxDepth=10, seed=SEED)])
     model = pipeline.fit(train)
@@ -404,8 +435,8 @@ def price_forest_regression(spark: SparkSession, price_lines: DataFrame) -> Data
     """Random forest of a line's total from country and offer (formula ``total ~ country + level4``); 70/30."""
     rows = price_lines.where(
         F.col("recurring").isNotNull() & F.col("one_time").isNotNull() & F.col("country").isNotNull() & F.col("level4").isNotNull()
-    ).select("country", "level4", (F.col("recurring") + F.col("one_time")).cast("double").alias("total"))
-    train, test = split(rows, 0.3)
+    ).select("product_instance", "country", "level4", (F.col("recurring") + F.col("one_time")).cast("double").alias("total"))
+    train, test = split(rows, 0.3, ["product_instance"])
     formula = RFormula(formula="total ~ country + level4", handleInvalid="keep")
     pipeline = Pipeline(stages=[formula, RandomForestRegressor(numTrees=40, maxDepth=10, seed=SEED)])
     model = pipeline.fit(train)
