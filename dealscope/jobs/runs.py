@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,11 +107,12 @@ def metric_suite_run(
     base_dir: str,
     run_date: dt.date | None = None,
     out_dir: str | None = None,
+    max_parallel: int = 8,
 ) -> DataFrame:
     """Compute every per-opportunity metric and write them as one fact table for the run date.
 
-    Groups are staged one by one; a failing group is recorded in the run's
-    status table and skipped.  The fact table is partitioned by run date and
+    Groups are staged as concurrent jobs; a failing group is recorded in the
+    run's status table and skipped.  The fact table is partitioned by run date and
     the run replaces that date's partition in one write.  A single-file CSV
     report of the run is written beside it.
     """
@@ -118,14 +120,19 @@ def metric_suite_run(
     out = job_output(spark, "metric_suite_run", base_dir, out_dir)
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     day = run_date.isoformat()
-    outcomes = []
-    for name, build in SUITE_GROUPS:
-        staged = f"{out}/_staging/run_date={day}/{name}"
+
+    def stage(group: tuple[str, Callable[[Tables], DataFrame]]) -> tuple[str, str, str | None]:
+        name, build = group
         try:
-            write_table(_facts(build(t)), staged)
-            outcomes.append((name, "ok", None))
+            write_table(_facts(build(t)), f"{out}/_staging/run_date={day}/{name}")
+            return name, "ok", None
         except Exception as exc:  # a failing metric group is reported, the others still run
-            outcomes.append((name, "failed", f"{type(exc).__name__}: {exc}"[:4000]))
+            return name, "failed", f"{type(exc).__name__}: {exc}"[:4000]
+
+    # The groups are independent jobs; submitting them together lets small
+    # ones share the cluster instead of queueing behind each other.
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        outcomes = list(pool.map(stage, SUITE_GROUPS))
     done = [name for name, state, _ in outcomes if state == "ok"]
     staged_facts = spark.createDataFrame([], FACT_SCHEMA)
     for name in done:

@@ -53,6 +53,17 @@ def _ensure_checkpoints(spark: SparkSession) -> None:
 
 
 SPLIT_BUCKETS = 1_000_000
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
+def sized(df: DataFrame, rows: int) -> DataFrame:
+    """The training set in about one partition per million rows (at least one).
+
+    Iterative solvers run one or more jobs per iteration; a small training
+    set spread over many partitions pays task scheduling on every one of
+    them, while a large one keeps its parallelism.
+    """
+    return df.coalesce(max(1, -(-rows // ROWS_PER_TRAINING_PARTITION)))
 
 
 def split(rows: DataFrame, test_share: float, keys: list[str], seed: int = SEED) -> tuple[DataFrame, DataFrame]:
@@ -97,8 +108,13 @@ def _max_bins(rows: DataFrame, columns: list[str]) -> int:
 def price_model(spark: SparkSession, price_lines: DataFrame, model_dir: str) -> DataFrame:
     """Boosted trees (50) of a line's total from country and offer; held-out scores; model saved and reloaded.
 
-    The saved pipeline is reloaded and must reproduce the held-out
-    predictions exactly.
+    Both features are categories, so training rows with the same (country,
+    offer) are collapsed to their mean total weighted by their count before
+    the iterative fit.  With squared loss and no subsampling every tree sees
+    the same split gains and leaf means as on the raw rows, so the model is
+    the same, but each boosting pass reads at most (countries x offers) rows
+    instead of the whole table.  The saved pipeline is reloaded and must
+    reproduce the held-out predictions exactly.
     """
     _ensure_checkpoints(spark)
     rows = price_lines.where(
@@ -110,27 +126,49 @@ def price_model(spark: SparkSession, price_lines: DataFrame, model_dir: str) ->
         (F.col("recurring") + F.coalesce(F.col("one_time"), F.lit(0))).cast("double").alias("label"),
     )
     train, test = split(rows, 0.2, ["product_instance"])
+    grouped = (
+        train.groupBy("country", "level4")
+        .agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=["country", "level4"], outputCols=["country_idx", "level4_idx"], handleInvalid="keep"),
             VectorAssembler(inputCols=["country_idx", "level4_idx"], outputCol="features"),
-            GBTRegressor(maxIter=50, maxBins=_max_bins(train, ["country", "level4"]), seed=SEED, checkpointInterval=10),
+            GBTRegressor(
+                maxIter=50,
+                maxBins=_max_bins(grouped, ["country", "level4"]),
+                weightCol="weight",
+                seed=SEED,
+                checkpointInterval=10,
+            ),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    scores = regression_scores(scored, train)
+    model = pipeline.fit(sized(grouped, grouped.count()))
     model.write().overwrite().save(model_dir)
-    reloaded = PipelineModel.load(model_dir).transform(test)
-    pairs = scored.select("label", "country", "level4", F.col("prediction").alias("p1")).join(
-        reloaded.select("label", "country", "level4", F.col("prediction").alias("p2")).distinct(),
-        ["label", "country", "level4"],
-    )
-    if pairs.where(F.col("p1") != F.col("p2")).limit(1).count():
+    reloaded = PipelineModel.load(model_dir)
+    first = model.transform(test).select("label", F.col("prediction").alias("p1"), "country", "level4")
+    both = reloaded.transform(first).select("label", "p1", F.col("prediction").alias("p2"))
+    train_stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
+    mean = train_stats["mean"]
+    agg = both.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum((F.col("label") - F.col("p1")) ** 2).alias("sse"),
+        (F.var_pop("label") * F.count(F.lit(1))).alias("sst"),
+        F.sqrt(F.avg((F.col("label") - F.lit(mean)) ** 2)).alias("baseline"),
+        F.count_if(F.col("p1") != F.col("p2")).alias("changed"),
+    ).first()
+    if agg["changed"]:
         raise RuntimeError("reloaded price model does not reproduce the held-out predictions")
-    n_train = train.count()
+    grouped.unpersist()
     train.unpersist()
-    return _regression_row(spark, n_train, scores)
+    scores = {
+        "n_test": agg["n"],
+        "rmse": (agg["sse"] / agg["n"]) ** 0.5,
+        "r2": 1.0 - agg["sse"] / agg["sst"] if agg["sst"] else 0.0,
+        "baseline_rmse": agg["baseline"],
+    }
+    return _regression_row(spark, train_stats["n"], scores)
 
 
 def charge_linear_regression(spark: SparkSession, price_lines: DataFrame) -> DataFrame:
@@ -146,7 +184,7 @@ def charge_linear_regression(spark: SparkSession, price_lines: DataFrame) -> Dat
         ]
     ).fit(rows)
     data = features.transform(rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-    model = LinearRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8).fit(data)
+    model = LinearRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8).fit(sized(data, data.count()))
     summary = model.summary
     out = spark.createDataFrame(
         [
@@ -189,9 +227,9 @@ def product_text_regression(spark: SparkSession, price_lines: DataFrame) -> Data
     )
     data = name_terms(rows, "product_name").withColumnRenamed("terms", "features")
     train, test = split(data, 0.2, ["product_instance"])
-    model = LinearRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0).fit(train)
-    scores = regression_scores(model.transform(test), train)
     n_train = train.count()
+    model = LinearRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0).fit(sized(train, n_train))
+    scores = regression_scores(model.transform(test), train)
     train.unpersist()
     return _regression_row(spark, n_train, scores)
 
@@ -224,13 +262,14 @@ def won_svm(spark: SparkSession, opportunities: DataFrame, model_dir: str) -> Da
     """Linear SVM (hinge loss, 100 iterations) of winning; 60/40 held-out AUC of raw scores; saved and reloaded."""
     rows = closed_opportunities(opportunities)
     train, test = split(rows, 0.4, ["opp_id"])
+    n_train = train.count()
     features = _one_hot_features(train, ["segment", "region"], ["log_booking"])
-    model = LinearSVC(maxIter=100).fit(features.transform(train))
+    model = LinearSVC(maxIter=100).fit(sized(features.transform(train), n_train))
     model.write().overwrite().save(model_dir)
     reloaded = LinearSVCModel.load(model_dir)
     scored = reloaded.transform(features.transform(test))
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(scored)
-    n_train, n_test = train.count(), test.count()
+    n_test = test.count()
     train.unpersist()
     return spark.createDataFrame([(n_train, n_test, float(auc))], "n_train bigint, n_test bigint, auc double")
 
@@ -256,7 +295,9 @@ def won_svm_l1(spark: SparkSession, opportunities: DataFrame) -> DataFrame:
     def prepare(df: DataFrame) -> DataFrame:
         return scaler.transform(features.transform(df)).select("label", "scaled")
 
-    points = prepare(train).rdd.map(lambda r: LabeledPoint(r["label"], MLlibVectors.fromML(r["scaled"])))
+    n_train = train.count()
+    points = sized(prepare(train), n_train).rdd.map(lambda r: LabeledPoint(r["label"], MLlibVectors.fromML(r["scaled"])))
+    points.persist(StorageLevel.MEMORY_AND_DISK)
     model = SVMWithSGD.train(points, iterations=200, step=1.0, regParam=0.1, regType="l1", intercept=True)
     weights = [float(w) for w in model.weights.toArray()]
     x = vector_to_array("scaled")
@@ -265,7 +306,8 @@ def won_svm_l1(spark: SparkSession, opportunities: DataFrame) -> DataFrame:
     )
     scored = prepare(test).select(F.col("label"), margin.alias("raw"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="raw", metricName="areaUnderROC").evaluate(scored)
-    n_train, n_test = train.count(), test.count()
+    n_test = test.count()
+    points.unpersist()
     train.unpersist()
     return spark.createDataFrame([(n_train, n_test, float(auc))], "n_train bigint, n_test bigint, auc double")
 
@@ -291,12 +333,13 @@ def product_family_classifier(spark: SparkSession, price_lines: DataFrame, model
     def prepare(df: DataFrame) -> DataFrame:
         return features.transform(label.transform(df))
 
-    model = LogisticRegression(family="multinomial", maxIter=100).fit(prepare(train))
+    n_train = train.count()
+    model = LogisticRegression(family="multinomial", maxIter=100).fit(sized(prepare(train), n_train))
     model.write().overwrite().save(model_dir)
     scored = LogisticRegressionModel.load(model_dir).transform(prepare(test))
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
     majority = _majority_share(train, test, "level1")
-    n_train, n_test = train.count(), test.count()
+    n_test = test.count()
     train.unpersist()
     return spark.createDataFrame(
         [(n_train, n_test, float(accuracy), float(majority))], "n_train bigint, n_test bigint, accuracy double, majority double"
@@ -332,14 +375,15 @@ def won_gbt_classifier(spark: SparkSession, opportunities: DataFrame) -> DataFra
             ),
         ]
     )
-    model = pipeline.fit(train)
+    n_train = train.count()
+    model = pipeline.fit(sized(train, n_train))
     margin = vector_to_array("rawPrediction")[1]
     scored = model.transform(test).select("label", (1.0 / (1.0 + F.exp(-margin))).alias("probability_won"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability_won", metricName="areaUnderROC").evaluate(scored)
     accuracy = scored.agg(
         F.avg(F.when((F.col("probability_won") > 0.5).cast("double") == F.col("label"), 1.0).otherwise(0.0))
     ).first()[0]
-    n_train, n_test = train.count(), test.count()
+    n_test = test.count()
     train.unpersist()
     return spark.createDataFrame(
         [(n_train, n_test, float(auc), float(accuracy))], "n_train bigint, n_test bigint, auc double, accuracy double"
@@ -380,9 +424,9 @@ def charge_gbt_regression(spark: SparkSession, price_lines: DataFrame) -> DataFr
             GBTRegressor(maxIter=10, seed=SEED, checkpointInterval=10),
         ]
     )
-    model = pipeline.fit(prepare(train))
-    scores = regression_scores(model.transform(prepare(test)), train)
     n_train = train.count()
+    model = pipeline.fit(sized(prepare(train), n_train))
+    scores = regression_scores(model.transform(prepare(test)), train)
     train.unpersist()
     return _regression_row(spark, n_train, scores)
 
@@ -420,11 +464,12 @@ def price_bucket_forest(spark: SparkSession, price_lines: DataFrame) -> DataFram
     train, test = split(rows, 0.3, [f"_key_{c}" for c in BUCKET_COLUMNS])
     formula = RFormula(formula="total ~ country + level4", featuresCol="features", labelCol="formula_label", handleInvalid="keep")
     pipeline = Pipeline(stages=[formula, RandomForestClassifier(labelCol="bucket", numTrees=40, maxDepth=10, seed=SEED)])
-    model = pipeline.fit(train)
+    n_train = train.count()
+    model = pipeline.fit(sized(train, n_train))
     scored = model.transform(test)
     accuracy = MulticlassClassificationEvaluator(labelCol="bucket", metricName="accuracy").evaluate(scored)
     majority = _majority_share(train, test, "bucket")
-    n_train, n_test = train.count(), test.count()
+    n_test = test.count()
     train.unpersist()
     return spark.createDataFrame(
         [(n_train, n_test, float(accuracy), float(majority))], "n_train bigint, n_test bigint, accuracy double, majority double"
@@ -439,8 +484,8 @@ def price_forest_regression(spark: SparkSession, price_lines: DataFrame) -> Data
     train, test = split(rows, 0.3, ["product_instance"])
     formula = RFormula(formula="total ~ country + level4", handleInvalid="keep")
     pipeline = Pipeline(stages=[formula, RandomForestRegressor(numTrees=40, maxDepth=10, seed=SEED)])
-    model = pipeline.fit(train)
-    scores = regression_scores(model.transform(test), train, label="total")
     n_train = train.count()
+    model = pipeline.fit(sized(train, n_train))
+    scores = regression_scores(model.transform(test), train, label="total")
     train.unpersist()
     return _regression_row(spark, n_train, scores)
