@@ -38,14 +38,29 @@ def read_status_table(spark: SparkSession, path: str) -> DataFrame:
     return resolve(merge_candidates(batches, "opp_id", STATUS_FIELDS), "opp_id", STATUS_FIELDS)
 
 
-def run_status_stream(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str) -> None:
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_status_stream(
+    spark: SparkSession,
+    source_path: str,
+    table_path: str,
+    checkpoint_path: str,
+    files_per_batch: int = 1000,
+) -> None:
     """Process every available stage-history update into the status table, then stop.
 
     Uses the available-now trigger: rerunning it later picks up only files
-    that arrived since the last committed batch.
+    that arrived since the last committed batch, and a large backlog is cut
+    into micro-batches of ``files_per_batch`` files.  Per-key state lives in
+    the RocksDB state store (unless the session names another provider), so
+    the number of opportunities is bounded by executor disk, not memory.
     """
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    if not provider or provider.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     batch_view = spark.read.parquet(source_path)
-    reader = spark.readStream.schema(batch_view.schema)
+    reader = spark.readStream.schema(batch_view.schema).option("maxFilesPerTrigger", files_per_batch)
     files = batch_view.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + source_path.rstrip("/").rsplit("/", 1)[-1]):
         # A table stored as one file: stream its folder, keeping only that file name.
