@@ -255,3 +255,14 @@ def milestone_week_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def milestone_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word frequencies over milestone descriptions."""
     return logs.milestone_word_counts(load(spark, base_dir).milestones)
+
+
+def win_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed and won opportunities and the win rate per quarter and segment."""
+    t = load(spark, base_dir)
+    return status.win_rate(t.stage_history, t.opportunities)
+
+
+def stage_dwell(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First entry, visits and time spent per opportunity and stage."""
+    return status.stage_dwell(load(spark, base_dir).stage_history)

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealscope.functions.arithmetic import truncated_div
 from dealscope.functions.text import contract_status, stage_label
 from dealscope.operators.changes import state_changes
 from dealscope.operators.latest import latest_per_key
+from dealscope.operators.sequence import with_neighbour
 from dealscope.plans.cycle_times import CONTRACT_SIGNED, milestone_code
 
 DEFAULT_SINCE = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)
@@ -189,3 +191,40 @@ def opportunity_status_documents(stage_history: DataFrame) -> DataFrame:
     )
     options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "true"}
     return rows.select(F.col("history_id").cast("string").alias("id"), F.to_json(doc, options).alias("doc"))
+
+
+CLOSED_STAGES = ("5 Closed Lost", "5 Closed Won", "5 Closed Disqualified")
+
+
+def win_rate(stage_history: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Per calendar quarter of the closing change and segment: closed and won opportunities and the win rate.
+
+    An opportunity is closed when its last real stage change is a close; it
+    counts in the quarter of that change.  Segment comes from the current
+    opportunity extract (NULL when unknown).
+    """
+    closed = last_stage_change(stage_history).where(F.col("stage").isin(*CLOSED_STAGES))
+    segments = opportunities.select("opp_id", "segment")
+    rows = closed.join(segments, "opp_id", "left")
+    per_quarter = rows.groupBy(F.trunc(F.to_date("changed_ts"), "quarter").alias("quarter"), "segment").agg(
+        F.count(F.lit(1)).alias("closed"), F.count_if(F.col("stage") == "5 Closed Won").alias("won")
+    )
+    return per_quarter.withColumn("win_rate", F.col("won") / F.col("closed"))
+
+
+def stage_dwell(stage_history: DataFrame) -> DataFrame:
+    """Per opportunity and stage: first entry, number of visits and whole seconds spent in the stage.
+
+    A visit starts at a real stage change and ends at the next one of the
+    same opportunity; the current stage's visit is still open and adds no
+    time.  Saves that repeat the stage do not start a new visit.
+    """
+    changes = state_changes(stage_history, "opp_id", HISTORY_ORDER, "stage")
+    visits = with_neighbour(changes, ["opp_id"], HISTORY_ORDER, ["changed_ts"], "_next", "next")
+    micros = F.unix_micros("_next.changed_ts") - F.unix_micros("changed_ts")
+    seconds = truncated_div(micros, 1_000_000)
+    return visits.groupBy("opp_id", "stage").agg(
+        F.min("changed_ts").alias("entered_ts"),
+        F.count(F.lit(1)).alias("visits"),
+        F.sum(seconds).alias("dwell_seconds"),
+    )
