@@ -56,14 +56,19 @@ SPLIT_BUCKETS = 1_000_000
 ROWS_PER_TRAINING_PARTITION = 1_000_000
 
 
-def sized(df: DataFrame, rows: int) -> DataFrame:
-    """The training set in about one partition per million rows (at least one).
+ROWS_PER_FOREST_PARTITION = 5_000
+
+
+def sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
+    """The training set in about one partition per ``rows_per_partition`` rows (at least one).
 
     Iterative solvers run one or more jobs per iteration; a small training
     set spread over many partitions pays task scheduling on every one of
-    them, while a large one keeps its parallelism.
+    them.  ``coalesce`` only ever merges partitions, so a large training set
+    keeps the parallelism it has.  Forests do much more work per row and
+    use a smaller target.
     """
-    return df.coalesce(max(1, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+    return df.coalesce(max(1, -(-rows // rows_per_partition)))
 
 
 def split(rows: DataFrame, test_share: float, keys: list[str], seed: int = SEED) -> tuple[DataFrame, DataFrame]:
@@ -465,7 +470,7 @@ def price_bucket_forest(spark: SparkSession, price_lines: DataFrame) -> DataFram
     formula = RFormula(formula="total ~ country + level4", featuresCol="features", labelCol="formula_label", handleInvalid="keep")
     pipeline = Pipeline(stages=[formula, RandomForestClassifier(labelCol="bucket", numTrees=40, maxDepth=10, seed=SEED)])
     n_train = train.count()
-    model = pipeline.fit(sized(train, n_train))
+    model = pipeline.fit(sized(train, n_train, ROWS_PER_FOREST_PARTITION))
     scored = model.transform(test)
     accuracy = MulticlassClassificationEvaluator(labelCol="bucket", metricName="accuracy").evaluate(scored)
     majority = _majority_share(train, test, "bucket")
@@ -485,7 +490,7 @@ def price_forest_regression(spark: SparkSession, price_lines: DataFrame) -> Data
     formula = RFormula(formula="total ~ country + level4", handleInvalid="keep")
     pipeline = Pipeline(stages=[formula, RandomForestRegressor(numTrees=40, maxDepth=10, seed=SEED)])
     n_train = train.count()
-    model = pipeline.fit(sized(train, n_train))
+    model = pipeline.fit(sized(train, n_train, ROWS_PER_FOREST_PARTITION))
     scores = regression_scores(model.transform(test), train, label="total")
     train.unpersist()
     return _regression_row(spark, n_train, scores)
