@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import re
 
 import pytest
@@ -65,8 +67,11 @@ def test_neighbour_window_spreads_a_key_over_days(spark, sf001):
 
 
 def test_filters_reach_the_scan(spark, sf001):
-    plan = metrics.design_team_time(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    pushed = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", plan).group(1)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        metrics.design_team_time(spark, sf001).explain("formatted")
+    plan = out.getvalue()
+    pushed = re.search(r"PushedFilters: \[(.*)\]", plan).group(1)
     for f in ("IsNotNull(opp_id)", "IsNotNull(changed_ts)", "EqualTo(team,DA)", "EqualTo(new_value,Release to Sales/Pricing)", "In(stage"):
         assert f in pushed, f
     assert "ReadSchema: struct<change_id:bigint,new_value:string,changed_ts:timestamp,opp_id:bigint,team:string,form_ts:timestamp,stage:string>" in plan
