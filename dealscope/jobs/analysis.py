@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.jobs import load
+from dealscope.session import checkpoint_root
 from dealscope.plans import extracts, funnel, pricing, trends
 
 
@@ -49,8 +50,17 @@ def funnel_inquiries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _entries_and_touches(spark: SparkSession, base_dir: str):
+    """Stage entries and last touches, materialised once in the shared checkpoint folder.
+
+    Each attributed stage reads them twice (per-campaign row counts, then the
+    rows themselves); checkpointing computes the two aggregations once and
+    cuts their lineage.
+    """
     t = load(spark, base_dir)
-    return funnel.lead_stage_entries(t.lead_history), funnel.last_touch(t.activities, t.people, t.campaigns), t
+    checkpoint_root(spark)
+    entries = funnel.lead_stage_entries(t.lead_history).checkpoint()
+    touches = funnel.last_touch(t.activities, t.people, t.campaigns).checkpoint()
+    return entries, touches, t
 
 
 def funnel_marketing_qualified(spark: SparkSession, base_dir: str) -> DataFrame:

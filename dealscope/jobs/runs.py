@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealscope.jobs import job_output, load
+from dealscope.session import checkpoint_root
 from dealscope.plans import cycle_times as ct
 from dealscope.plans import extracts, funnel, logs, pricing, status, trends, volumes
 from dealscope.sources.feeds import (
@@ -145,10 +146,10 @@ def metric_suite_run(
     return facts
 
 
-def funnel_rows(t: Tables) -> DataFrame:
+def funnel_rows(t: Tables, entries: DataFrame | None = None, touches: DataFrame | None = None) -> DataFrame:
     """All funnel stages in the column set of the qualified stages."""
-    entries = funnel.lead_stage_entries(t.lead_history)
-    touches = funnel.last_touch(t.activities, t.people, t.campaigns)
+    entries = entries if entries is not None else funnel.lead_stage_entries(t.lead_history)
+    touches = touches if touches is not None else funnel.last_touch(t.activities, t.people, t.campaigns)
     sql = funnel.funnel_sales_qualified(entries, touches)
     parts = [
         funnel.funnel_inquiries(t.activities, t.people, t.campaigns),
@@ -167,7 +168,12 @@ def marketing_funnel_run(spark: SparkSession, base_dir: str, out_dir: str | None
     """Write the marketing funnel table (inquiries, MQL, SAL, SQL, wins) and a one-file report."""
     t = load(spark, base_dir)
     out = job_output(spark, "marketing_funnel_run", base_dir, out_dir)
-    write_table(funnel_rows(t), f"{out}/funnel")
+    # Stage entries and last touches feed four of the five stages; materialise
+    # them once in the shared checkpoint folder instead of recomputing per stage.
+    checkpoint_root(spark)
+    entries = funnel.lead_stage_entries(t.lead_history).checkpoint()
+    touches = funnel.last_touch(t.activities, t.people, t.campaigns).checkpoint()
+    write_table(funnel_rows(t, entries, touches), f"{out}/funnel")
     rows = spark.read.parquet(f"{out}/funnel")
     write_report(rows, f"{out}/report")
     return rows
