@@ -182,15 +182,18 @@ def contract_status_pivot(contract_log: DataFrame) -> DataFrame:
 def opportunity_status_documents(stage_history: DataFrame) -> DataFrame:
     """Stage status records as JSON documents ``(id, doc)`` for a search index; NULL keys are omitted."""
     rows = stage_history.distinct()
+    # A record without a history id gets a stable id from its content.
+    content = F.to_json(F.struct(*[F.col(c) for c in stage_history.columns]))
+    doc_id = F.coalesce(F.col("history_id").cast("string"), F.sha2(content, 256))
     doc = F.struct(
-        F.col("history_id").cast("string").alias("id"),
+        doc_id.alias("id"),
         F.col("opp_id"),
         F.col("stage"),
         F.col("changed_ts").alias("created_ts"),
         F.col("modified_ts"),
     )
     options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "true"}
-    return rows.select(F.col("history_id").cast("string").alias("id"), F.to_json(doc, options).alias("doc"))
+    return rows.select(doc_id.alias("id"), F.to_json(doc, options).alias("doc"))
 
 
 CLOSED_STAGES = ("5 Closed Lost", "5 Closed Won", "5 Closed Disqualified")

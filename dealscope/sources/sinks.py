@@ -32,12 +32,17 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) ->
     df.write.mode("overwrite").option("header", header).option("sep", sep).csv(path)
 
 
-def write_report(df: DataFrame, path: str, sep: str = ",") -> None:
+def write_report(df: DataFrame, path: str, sep: str = ",", date_format: str | None = None) -> None:
     """One CSV file with a single header row, for business users.
 
     Everything goes through one task; use it for report-sized results.
+    ``date_format`` renders date columns (e.g. ``MM/dd/yyyy``) at the sink
+    only; the data keeps typed dates.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    writer = df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", sep)
+    if date_format:
+        writer = writer.option("dateFormat", date_format)
+    writer.csv(path)
 
 
 def write_text(df: DataFrame, path: str, column: str = "line") -> None:

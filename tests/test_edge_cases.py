@@ -252,3 +252,22 @@ def test_neighbour_lookup_matches_plain_window(spark):
     got_n = with_neighbour(df, ["k"], ["t", "id"], ["v"], "p", "next").select("id", F.col("p.v").alias("nv"))
     want_n = df.select("id", F.lead("v").over(Window.partitionBy("k").orderBy("t", "id")).alias("nv"))
     assert sorted(map(tuple, got_n.collect())) == sorted(map(tuple, want_n.collect()))
+
+
+def test_labeled_points(spark):
+    from dealscope.sources.readers import labeled_points
+
+    # Made-up lines: two good rows, one with a non-number and one with a label only.
+    lines = spark.createDataFrame([("1,0.5,2",), ("0, 3 ,4",), ("1,x,2",), ("7",)], "value string")
+    rows = [(r.label, list(r.features)) for r in labeled_points(lines).collect()]
+    assert rows == [(1.0, [0.5, 2.0]), (0.0, [3.0, 4.0])]
+
+
+def test_document_id_falls_back_to_content_hash(spark):
+    hist = spark.createDataFrame(
+        [(None, "L", ts(2017, 1, 1), "2 Solve", ts(2017, 1, 2), 5), (9, "L", ts(2017, 1, 1), None, None, 5)], HISTORY_COLS
+    )
+    docs = {r.id: r.doc for r in status.opportunity_status_documents(hist).collect()}
+    assert "9" in docs and '"stage"' not in docs["9"]
+    other = [k for k in docs if k != "9"]
+    assert len(other) == 1 and len(other[0]) == 64
