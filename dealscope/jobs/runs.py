@@ -81,17 +81,14 @@ def _facts(df: DataFrame) -> DataFrame:
 # The nightly suite, in groups that share a scan.  Each group is written on its
 # own so that one failing group is reported while the others are still written.
 SUITE_GROUPS: list[tuple[str, Callable[[Tables], DataFrame]]] = [
-    ("milestone_cycle_times", lambda t: ct.milestone_cycle_times(t.milestones)),
+    ("milestone_opportunity_facts", lambda t: ct.milestone_opportunity_facts(t.milestones, t.opportunities)),
     ("stage_cycle_times", lambda t: ct.stage_history_spans(t.stage_history)),
     ("quote_to_design_time", lambda t: ct.quote_to_design_time(t.milestones, t.stage_history)),
     ("design_start_lag", lambda t: ct.design_start_lag(t.stage_history, parse_design_feed(t.landing_lines).accepted)),
     ("design_team_time", lambda t: ct.design_team_time(t.team_forms)),
     ("contract_execution_time", lambda t: ct.contract_execution_time(t.contract_log, t.milestones)),
     ("final_contract_time", lambda t: ct.final_contract_time(t.contract_log, t.milestones)),
-    ("quotes_per_opportunity", lambda t: volumes.quotes_per_opportunity(t.milestones)),
     ("vp_approval_volume", lambda t: volumes.vp_approval_volume(t.milestones)),
-    ("draft_priced_volume", lambda t: volumes.draft_priced_volume(t.opportunities, t.milestones)),
-    ("draft_unpriced_volume", lambda t: volumes.draft_unpriced_volume(t.opportunities, t.milestones)),
     ("quotes_per_set", lambda t: volumes.quotes_per_set(t.milestones)),
     ("set_desk_share", lambda t: volumes.set_desk_share(t.milestones, t.stage_history)),
     (

@@ -61,27 +61,14 @@ def span_bounds(df: DataFrame, keys: list[str], spans: list[Span]) -> DataFrame:
     return df.groupBy(*keys).agg(*aggs)
 
 
-def span_facts(df: DataFrame, keys: str | list[str], spans: list[Span]) -> DataFrame:
-    """Fact rows ``keys + (event_name, event_type, start_date, end_date, value)``."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    bounds = span_bounds(df, keys, spans)
-    if len(spans) == 1:
-        sp = spans[0]
-        return bounds.where(F.col("s0").isNotNull() & F.col("e0").isNotNull()).select(
-            *keys,
-            F.lit(sp.name).alias("event_name"),
-            F.lit(sp.event_type).alias("event_type"),
-            F.to_date("s0").alias("start_date"),
-            F.to_date("e0").alias("end_date"),
-            _days(sp.rule, F.col("s0"), F.col("e0")).alias("value"),
-        )
+def span_fact_structs(spans: list[Span]) -> list[Column]:
+    """Per span i, a fact struct built from bound columns ``s{i}`` / ``e{i}``, NULL when a side is missing."""
     facts = []
     for i, sp in enumerate(spans):
         s, e = F.col(f"s{i}"), F.col(f"e{i}")
-        present = s.isNotNull() & e.isNotNull()
         facts.append(
             F.when(
-                present,
+                s.isNotNull() & e.isNotNull(),
                 F.struct(
                     F.lit(sp.name).alias("event_name"),
                     F.lit(sp.event_type).alias("event_type"),
@@ -91,5 +78,32 @@ def span_facts(df: DataFrame, keys: str | list[str], spans: list[Span]) -> DataF
                 ),
             )
         )
-    packed = F.filter(F.array(*facts), lambda x: x.isNotNull())
+    return facts
+
+
+def merge_span_bounds(partial: DataFrame, keys: list[str], spans: list[Span], extra: list[Column] = ()) -> DataFrame:
+    """Combine span bounds computed per finer key (e.g. per quote) into bounds per ``keys``."""
+    pick = {"min": F.min, "max": F.max}
+    aggs = []
+    for i, sp in enumerate(spans):
+        aggs.append(pick[sp.start_pick](f"s{i}").alias(f"s{i}"))
+        aggs.append(pick[sp.end_pick](f"e{i}").alias(f"e{i}"))
+    return partial.groupBy(*keys).agg(*aggs, *extra)
+
+
+def span_facts(df: DataFrame, keys: str | list[str], spans: list[Span]) -> DataFrame:
+    """Fact rows ``keys + (event_name, event_type, start_date, end_date, value)``."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    bounds = span_bounds(df, keys, spans)
+    if len(spans) == 1:
+        sp = spans[0]
+        return bounds.where(F.col("s0").isNotNull() & F.col("e0").isNotNull()).select(
+            *keys,
+            F.lit(sp.name).alias("event_name"),
+            F.lit(sp.event_type).alias("event_type"),
+            F.to_date("s0").alias("start_date"),
+            F.to_date("e0").alias("end_date"),
+            _days(sp.rule, F.col("s0"), F.col("e0")).alias("value"),
+        )
+    packed = F.filter(F.array(*span_fact_structs(spans)), lambda x: x.isNotNull())
     return bounds.select(*keys, F.inline(packed))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dealscope.functions.arithmetic import clamped_days, elapsed_days, elapsed_days_exact, truncated_div
 from dealscope.functions.text import clean_code
 from dealscope.operators.latest import latest_per_key
-from dealscope.operators.span import Span, span_facts
+from dealscope.operators.span import Span, merge_span_bounds, span_fact_structs, span_facts
 
 # Milestone codes that mark a quote's creation (created, created from template, copied).
 QUOTE_CREATED = ("10001010", "10001088", "10001410")
@@ -79,6 +79,75 @@ def milestone_cycle_times(milestones: DataFrame, names: list[str] | None = None)
     return span_facts(rows, "opp_id", [milestone_span(n) for n in names])
 
 
+DRAFT_PRICED = "10601013"
+DRAFT_UNPRICED = "10601012"
+ACTIVE_STAGES = (*OPEN_STAGES, CLOSED_WON)
+
+
+def milestone_opportunity_facts(milestones: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Every per-opportunity milestone metric of the nightly suite from one scan of the log.
+
+    All milestone cycle times, distinct quotes per opportunity and the two
+    draft-contract volumes come from a two-level aggregation: per
+    (opportunity, quote) first, which also spreads a hot opportunity over its
+    quotes, then per opportunity, where the distinct quotes are the number
+    of quote groups.  Draft volumes are kept for active opportunities only.
+    """
+    names = [*MILESTONE_SPANS, "create_to_sign_time"]
+    spans = [milestone_span(n) for n in names]
+    rows = milestones.where(F.col("opp_id").isNotNull())
+    code = milestone_code()
+    pick = {"min": F.min, "max": F.max}
+    level1 = rows.groupBy("opp_id", "quote_id").agg(
+        *[pick[sp.start_pick](sp.start).alias(f"s{i}") for i, sp in enumerate(spans)],
+        *[pick[sp.end_pick](sp.end).alias(f"e{i}") for i, sp in enumerate(spans)],
+        F.count_if(code == DRAFT_PRICED).alias("dp"),
+        F.count_if(code == DRAFT_UNPRICED).alias("du"),
+        F.min("milestone_ts").alias("first_ts"),
+    )
+    per_opp = merge_span_bounds(
+        level1,
+        ["opp_id"],
+        spans,
+        [
+            F.sum("dp").alias("dp"),
+            F.sum("du").alias("du"),
+            F.min("first_ts").alias("first_ts"),
+            F.count_if(F.col("quote_id").isNotNull()).alias("n_quotes"),
+        ],
+    )
+    active = opportunities.where(F.col("stage").isin(*ACTIVE_STAGES)).select("opp_id").distinct()
+    per_opp = per_opp.join(active.withColumn("_active", F.lit(True)), "opp_id", "left")
+    null_date = F.lit(None).cast("date")
+
+    def volume(name: str, count: str):
+        return F.when(
+            F.col("_active") & (F.col(count) >= 1),
+            F.struct(
+                F.lit(name).alias("event_name"),
+                F.lit("ROLLING").alias("event_type"),
+                null_date.alias("start_date"),
+                null_date.alias("end_date"),
+                F.col(count).cast("bigint").alias("value"),
+            ),
+        )
+
+    quotes = F.struct(
+        F.lit("NO_OF_QUOTES").alias("event_name"),
+        F.lit("ROLLING").alias("event_type"),
+        F.to_date("first_ts").alias("start_date"),
+        null_date.alias("end_date"),
+        F.col("n_quotes").cast("bigint").alias("value"),
+    )
+    facts = [
+        *span_fact_structs(spans),
+        quotes,
+        volume("DRAFT_WITH_PRICING_VOL", "dp"),
+        volume("DRAFT_WITHOUT_PRICING_VOL", "du"),
+    ]
+    return per_opp.select("opp_id", F.inline(F.filter(F.array(*facts), lambda x: x.isNotNull())))
+
+
 def approval_time(milestones: DataFrame) -> DataFrame:
     """Days from price finalized to contracting begun."""
     return milestone_cycle_times(milestones, ["approval_time"])

@@ -82,3 +82,11 @@ def test_suite_writes_no_broadcast_hint(spark, sf001):
     t = Tables(spark, sf001)
     for name, build in runs.SUITE_GROUPS:
         assert "broadcast" not in build(t)._jdf.queryExecution().logical().toString().lower(), name
+
+
+def test_suite_milestone_metrics_scan_the_log_once(spark, sf001):
+    from dealscope.plans.cycle_times import milestone_opportunity_facts
+
+    t = Tables(spark, sf001)
+    plan = executed_plan(milestone_opportunity_facts(t.milestones, t.opportunities))
+    assert plan.count("milestones.parquet") == 1
