@@ -35,7 +35,8 @@ def price_stats(price_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("site_count"),
         F.count_distinct("quote_id").alias("quote_count"),
         F.min("total").cast(MONEY).alias("min_total"),
-        F.avg("total").cast("double").alias("avg_total"),
+        # The exact decimal sum over the count, in double: a decimal average would round at scale 6.
+        (F.sum("total").cast("double") / F.count("total")).alias("avg_total"),
         F.max("total").cast(MONEY).alias("max_total"),
         first.getField("total").cast(MONEY).alias("first_total"),
     )

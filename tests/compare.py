@@ -19,14 +19,42 @@ def norm(v, places: int = 6):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, places)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, places) for x in v)
     return v
 
 
+class Approx(float):
+    """A float that equals another float within a relative 1e-9 (or 1e-9 absolute)."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __ne__(self, other):
+        return not self.__eq__(other)
+
+    __hash__ = float.__hash__
+
+
+def _approx(v):
+    if isinstance(v, float) and not isinstance(v, bool):
+        return Approx(v)
+    if isinstance(v, tuple):
+        return tuple(_approx(x) for x in v)
+    return v
+
+
+def _key(row):
+    # Sort on everything but floats first, then on coarsely rounded floats.
+    exact = tuple(repr(v) for v in row if not isinstance(v, float))
+    coarse = tuple(round(v, 3) for v in row if isinstance(v, float))
+    return exact, coarse
+
+
 def rows_of(values, places: int = 6):
-    return sorted((tuple(norm(v, places) for v in row) for row in values), key=repr)
+    rows = [tuple(_approx(norm(v, 12)) for v in row) for row in values]
+    return sorted(rows, key=_key)
 
 
 def spark_rows(df, places: int = 6):
@@ -41,7 +69,5 @@ def duck_rows(con, sql: str, places: int = 6):
 
 def first_difference(a, b):
     """A short description of how two sorted row lists differ."""
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:3]
-    only_b = [r for r in b if r not in sa][:3]
-    return f"{len(a)} vs {len(b)} rows; only in first: {only_a}; only in second: {only_b}"
+    pairs = [(x, y) for x, y in zip(a, b) if x != y][:3]
+    return f"{len(a)} vs {len(b)} rows; first differing pairs: {pairs}"
