@@ -1,0 +1 @@
+"""Incrementally maintained tables fed by Structured Streaming."""
