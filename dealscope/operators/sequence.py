@@ -37,6 +37,8 @@ def with_neighbour(
     The struct is NULL for the first (``previous``) or last (``next``) row of
     each key.  ``order`` must make rows of a key distinct or rows that tie
     must be interchangeable; ``bucket`` must not decrease along ``order``.
+    Rows with a NULL key or bucket only see neighbours inside their own
+    bucket, so callers drop them first.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction is 'previous' or 'next'")

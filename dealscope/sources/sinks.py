@@ -23,8 +23,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_dated(df: DataFrame, path: str, date_col: str) -> None:
-    """One output partition per date; rerunning a date replaces just that date."""
-    write_table(df, path, partition_by=[date_col])
+    """One output partition per date; rerunning a date replaces just that date.
+
+    The rows are rebalanced on the date first, so each date is written by a
+    few tasks of about the advisory partition size (adaptive execution
+    splits a large date and merges small ones) instead of every task
+    writing a small file for every date it happens to hold.
+    """
+    write_table(df.hint("rebalance", date_col), path, partition_by=[date_col])
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
