@@ -11,43 +11,25 @@ directors AS (
            f[4] AS name, coalesce(
         try_strptime(f[5], '%Y-%m-%dT%H:%M:%S.%gZ'), try_strptime(f[5], '%Y-%m-%dT%H:%M:%SZ'),
         try_strptime(f[5], '%Y-%m-%dT%H:%M:%S.%g'), try_strptime(f[5], '%Y-%m-%dT%H:%M:%S'),
-        try_strptime(f[5], '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(f[5], '%Y-%m-%dT%H:%M:%S.%f'),
-        try_strptime(f[5], '%m/%d/%Y %H:%M:%S'), try_strptime(f[5], '%m/%d/%Y'), try_strptime(f[5], '%Y-%m-%d'),
-        CASE WHEN regexp_full_match(f[5], '[0-9]{2}-[A-Za-z]{3}-[0-9]{2}')
-             THEN try_strptime(substr(f[5], 1, 7) || '20' || substr(f[5], 8, 2), '%d-%b-%Y') END) AS created_ts, f[6] AS created_by,
+        try_strptime(f[5], '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(f[5], '%Y-%m-%dT%H:%M:%S.%f')) AS created_ts, f[6] AS created_by,
            coalesce(
         try_strptime(f[7], '%Y-%m-%dT%H:%M:%S.%gZ'), try_strptime(f[7], '%Y-%m-%dT%H:%M:%SZ'),
         try_strptime(f[7], '%Y-%m-%dT%H:%M:%S.%g'), try_strptime(f[7], '%Y-%m-%dT%H:%M:%S'),
-        try_strptime(f[7], '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(f[7], '%Y-%m-%dT%H:%M:%S.%f'),
-        try_strptime(f[7], '%m/%d/%Y %H:%M:%S'), try_strptime(f[7], '%m/%d/%Y'), try_strptime(f[7], '%Y-%m-%d'),
-        CASE WHEN regexp_full_match(f[7], '[0-9]{2}-[A-Za-z]{3}-[0-9]{2}')
-             THEN try_strptime(substr(f[7], 1, 7) || '20' || substr(f[7], 8, 2), '%d-%b-%Y') END) AS modified_ts, f[8] AS modified_by,
+        try_strptime(f[7], '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(f[7], '%Y-%m-%dT%H:%M:%S.%f')) AS modified_ts, f[8] AS modified_by,
            coalesce(
         try_strptime(f[9], '%Y-%m-%dT%H:%M:%S.%gZ'), try_strptime(f[9], '%Y-%m-%dT%H:%M:%SZ'),
         try_strptime(f[9], '%Y-%m-%dT%H:%M:%S.%g'), try_strptime(f[9], '%Y-%m-%dT%H:%M:%S'),
-        try_strptime(f[9], '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(f[9], '%Y-%m-%dT%H:%M:%S.%f'),
-        try_strptime(f[9], '%m/%d/%Y %H:%M:%S'), try_strptime(f[9], '%m/%d/%Y'), try_strptime(f[9], '%Y-%m-%d'),
-        CASE WHEN regexp_full_match(f[9], '[0-9]{2}-[A-Za-z]{3}-[0-9]{2}')
-             THEN try_strptime(substr(f[9], 1, 7) || '20' || substr(f[9], 8, 2), '%d-%b-%Y') END) AS system_ts, coalesce(
+        try_strptime(f[9], '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(f[9], '%Y-%m-%dT%H:%M:%S.%f')) AS system_ts, coalesce(
         try_strptime(f[10], '%Y-%m-%dT%H:%M:%S.%gZ'), try_strptime(f[10], '%Y-%m-%dT%H:%M:%SZ'),
         try_strptime(f[10], '%Y-%m-%dT%H:%M:%S.%g'), try_strptime(f[10], '%Y-%m-%dT%H:%M:%S'),
-        try_strptime(f[10], '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(f[10], '%Y-%m-%dT%H:%M:%S.%f'),
-        try_strptime(f[10], '%m/%d/%Y %H:%M:%S'), try_strptime(f[10], '%m/%d/%Y'), try_strptime(f[10], '%Y-%m-%d'),
-        CASE WHEN regexp_full_match(f[10], '[0-9]{2}-[A-Za-z]{3}-[0-9]{2}')
-             THEN try_strptime(substr(f[10], 1, 7) || '20' || substr(f[10], 8, 2), '%d-%b-%Y') END) AS activity_ts,
+        try_strptime(f[10], '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(f[10], '%Y-%m-%dT%H:%M:%S.%f')) AS activity_ts,
            coalesce(
         try_strptime(f[11], '%Y-%m-%dT%H:%M:%S.%gZ'), try_strptime(f[11], '%Y-%m-%dT%H:%M:%SZ'),
         try_strptime(f[11], '%Y-%m-%dT%H:%M:%S.%g'), try_strptime(f[11], '%Y-%m-%dT%H:%M:%S'),
-        try_strptime(f[11], '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(f[11], '%Y-%m-%dT%H:%M:%S.%f'),
-        try_strptime(f[11], '%m/%d/%Y %H:%M:%S'), try_strptime(f[11], '%m/%d/%Y'), try_strptime(f[11], '%Y-%m-%d'),
-        CASE WHEN regexp_full_match(f[11], '[0-9]{2}-[A-Za-z]{3}-[0-9]{2}')
-             THEN try_strptime(substr(f[11], 1, 7) || '20' || substr(f[11], 8, 2), '%d-%b-%Y') END) AS viewed_ts, coalesce(
+        try_strptime(f[11], '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(f[11], '%Y-%m-%dT%H:%M:%S.%f')) AS viewed_ts, coalesce(
         try_strptime(f[12], '%Y-%m-%dT%H:%M:%S.%gZ'), try_strptime(f[12], '%Y-%m-%dT%H:%M:%SZ'),
         try_strptime(f[12], '%Y-%m-%dT%H:%M:%S.%g'), try_strptime(f[12], '%Y-%m-%dT%H:%M:%S'),
-        try_strptime(f[12], '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(f[12], '%Y-%m-%dT%H:%M:%S.%f'),
-        try_strptime(f[12], '%m/%d/%Y %H:%M:%S'), try_strptime(f[12], '%m/%d/%Y'), try_strptime(f[12], '%Y-%m-%d'),
-        CASE WHEN regexp_full_match(f[12], '[0-9]{2}-[A-Za-z]{3}-[0-9]{2}')
-             THEN try_strptime(substr(f[12], 1, 7) || '20' || substr(f[12], 8, 2), '%d-%b-%Y') END) AS referenced_ts,
+        try_strptime(f[12], '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(f[12], '%Y-%m-%dT%H:%M:%S.%f')) AS referenced_ts,
            f[13] AS director_name, f[14] AS staff_id, f[15] AS group_vp, f[16] AS region_vp, f[17] AS senior_vp,
            f[18] AS group_vp_user, f[19] AS region_vp_user, f[20] AS senior_vp_user,
            nullif(trim(coalesce(f[22], '') || ' ' || coalesce(f[21], '')), '') AS zone_vp_user
