@@ -468,7 +468,7 @@ def price_bucket_forest(spark: SparkSession, price_lines: DataFrame) -> DataFram
     )
     train, test = split(rows, 0.3, [f"_key_{c}" for c in BUCKET_COLUMNS])
     formula = RFormula(formula="total ~ country + level4", featuresCol="features", labelCol="formula_label", handleInvalid="keep")
-    pipeline = Pipeline(stages=[formula, RandomForestClassifier(labelCol="bucket", numTrees=40, maxDepth=10, seed=SEED)])
+    pipeline = Pipeline(stages=[formula, RandomForestClassifier(labelCol="bucket", numTrees=20, maxDepth=10, seed=SEED)])
     n_train = train.count()
     model = pipeline.fit(sized(train, n_train, ROWS_PER_FOREST_PARTITION))
     scored = model.transform(test)
@@ -488,7 +488,7 @@ def price_forest_regression(spark: SparkSession, price_lines: DataFrame) -> Data
     ).select("product_instance", "country", "level4", (F.col("recurring") + F.col("one_time")).cast("double").alias("total"))
     train, test = split(rows, 0.3, ["product_instance"])
     formula = RFormula(formula="total ~ country + level4", handleInvalid="keep")
-    pipeline = Pipeline(stages=[formula, RandomForestRegressor(numTrees=40, maxDepth=10, seed=SEED)])
+    pipeline = Pipeline(stages=[formula, RandomForestRegressor(numTrees=20, maxDepth=10, seed=SEED)])
     n_train = train.count()
     model = pipeline.fit(sized(train, n_train, ROWS_PER_FOREST_PARTITION))
     scores = regression_scores(model.transform(test), train, label="total")
