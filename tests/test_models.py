@@ -12,7 +12,7 @@ from dealscope.plans.pricing import site_price_totals
 
 
 def murmur3_x86_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 (x86, 32-bit), written out plainly for the test."""
+    """MurmurHash3 (x86, 32-bit), written out plainly for the test."""
     c1, c2 = 0xCC9E2D51, 0x1B873593
     h = seed & 0xFFFFFFFF
     n = len(data) // 4
