@@ -271,3 +271,15 @@ def test_document_id_falls_back_to_content_hash(spark):
     assert "9" in docs and '"stage"' not in docs["9"]
     other = [k for k in docs if k != "9"]
     assert len(other) == 1 and len(other[0]) == 64
+
+
+def test_state_changes_with_hourly_buckets(spark):
+    from dealscope.operators.changes import state_changes
+
+    hist = history(
+        spark,
+        [(1, ts(2017, 6, 1, h), stage, h) for h, stage in [(1, "2 Solve"), (2, "2 Solve"), (3, "3 Propose"), (4, "3 Propose"), (5, "2 Solve")]],
+    )
+    hourly = state_changes(hist, "opp_id", ["changed_ts", "history_id"], "stage", bucket=F.date_trunc("hour", "changed_ts"))
+    daily = state_changes(hist, "opp_id", ["changed_ts", "history_id"], "stage")
+    assert sorted(r.history_id for r in hourly.collect()) == sorted(r.history_id for r in daily.collect()) == [1, 3, 5]
