@@ -86,11 +86,9 @@ SUITE_GROUPS: list[tuple[str, Callable[[Tables], DataFrame]]] = [
     ("quote_to_design_time", lambda t: ct.quote_to_design_time(t.milestones, t.stage_history)),
     ("design_start_lag", lambda t: ct.design_start_lag(t.stage_history, parse_design_feed(t.landing_lines).accepted)),
     ("design_team_time", lambda t: ct.design_team_time(t.team_forms)),
-    ("contract_execution_time", lambda t: ct.contract_execution_time(t.contract_log, t.milestones)),
-    ("final_contract_time", lambda t: ct.final_contract_time(t.contract_log, t.milestones)),
+    ("contract_cycle_times", lambda t: ct.contract_cycle_times(t.contract_log, t.milestones)),
     ("vp_approval_volume", lambda t: volumes.vp_approval_volume(t.milestones)),
-    ("quotes_per_set", lambda t: volumes.quotes_per_set(t.milestones)),
-    ("set_desk_share", lambda t: volumes.set_desk_share(t.milestones, t.stage_history)),
+    ("quote_set_facts", lambda t: volumes.quote_set_facts(t.milestones, t.stage_history)),
     (
         "sites_per_linked_quote",
         lambda t: volumes.sites_per_linked_quote(t.milestones, parse_site_feed(t.landing_lines).accepted),

@@ -372,6 +372,41 @@ def final_contract_time(contract_log: DataFrame, milestones: DataFrame) -> DataF
     return _per_quote_facts(bounds, milestones, "FINAL_CONTRACT_GENERATION")
 
 
+def contract_cycle_times(contract_log: DataFrame, milestones: DataFrame) -> DataFrame:
+    """Both per-quote contract times from one aggregation of the contract log.
+
+    Same rows as ``contract_execution_time`` and ``final_contract_time``
+    together: one pass over the log, one set of (opportunity, quote) pairs.
+    """
+    rows = _contract_rows(contract_log)
+    ts, mod, event = F.col("modified_ts"), F.col("modification"), F.col("event")
+    bounds = rows.groupBy("quote_id").agg(
+        F.min(F.when(mod.isin(AMENDMENT_APPROVED, AMENDMENT_DOWNLOADED), ts)).alias("s0"),
+        F.max(F.when(mod.isin(AMENDMENT_APPROVED, AMENDMENT_DOWNLOADED), ts)).alias("e0"),
+        F.min(F.when((event == "Quote-Association") & (F.col("quote_version") == 0), ts)).alias("s1"),
+        F.max(F.when((event == "Status Update") & (mod == AMENDMENT_DOWNLOADED), ts)).alias("e1"),
+    )
+
+    def fact(i: int, label: str):
+        s, e = F.col(f"s{i}"), F.col(f"e{i}")
+        return F.when(
+            s.isNotNull() & e.isNotNull(),
+            F.struct(
+                F.lit(label).alias("event_name"),
+                F.lit("ROLLING").alias("event_type"),
+                F.to_date(s).alias("start_date"),
+                F.to_date(e).alias("end_date"),
+                clamped_days(s, e).alias("value"),
+            ),
+        )
+
+    facts = F.filter(F.array(fact(0, "CONTRACT_EXECUTION"), fact(1, "FINAL_CONTRACT_GENERATION")), lambda x: x.isNotNull())
+    per_quote = bounds.select("quote_id", F.inline(facts))
+    return per_quote.join(quote_opportunities(milestones), "quote_id").select(
+        "opp_id", "quote_id", "event_name", "event_type", "start_date", "end_date", "value"
+    )
+
+
 def last_quote_lag(milestones: DataFrame) -> DataFrame:
     """Milliseconds from an opportunity's creation to the creation of its latest quote."""
     bounds = (

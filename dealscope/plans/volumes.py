@@ -124,6 +124,33 @@ def set_desk_share(milestones: DataFrame, stage_history: DataFrame) -> DataFrame
     return _fact(kept, "MULTI_QUOTE_SET", F.col("share"))
 
 
+def quote_set_facts(milestones: DataFrame, stage_history: DataFrame) -> DataFrame:
+    """``quotes_per_set`` and ``set_desk_share`` rows from one per-set aggregation of the log."""
+    sets = _linked_sets(milestones)
+    per_opp = sets.groupBy("opp_id").agg(
+        F.sum("linked").alias("n"),
+        F.count(F.lit(1)).alias("d"),
+        F.sum(F.when(F.col("desk") >= 1, ratio2("desk", "linked"))).alias("share"),
+    )
+    flagged = per_opp.join(ever_open(stage_history).withColumn("_open", F.lit(True)), "opp_id", "left")
+    null_date = F.lit(None).cast("date")
+
+    def fact(name: str, event_type: str, value):
+        return F.struct(
+            F.lit(name).alias("event_name"),
+            F.lit(event_type).alias("event_type"),
+            null_date.alias("start_date"),
+            null_date.alias("end_date"),
+            value.cast("double").alias("value"),
+        )
+
+    facts = F.array(
+        fact("QUOTES_PER_MULTI_QUOTE", "STATIC", ratio2("n", "d")),
+        F.when(F.col("_open") & F.col("share").isNotNull(), fact("MULTI_QUOTE_SET", "ROLLING", F.col("share"))),
+    )
+    return flagged.select("opp_id", F.inline(F.filter(facts, lambda x: x.isNotNull())))
+
+
 def sites_per_linked_quote(milestones: DataFrame, sites: DataFrame) -> DataFrame:
     """Site rows per linked quote, dated at the link; joined on the quote id only."""
     site_counts = sites.groupBy(F.col("opp_id").alias("site_opp_id"), "quote_id").agg(

@@ -55,3 +55,31 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, fn):
 def test_money_stays_decimal(spark, sf001):
     row = analysis.price_stats(spark, sf001).where("min_total IS NOT NULL").first()
     assert isinstance(row.min_total, Decimal) and isinstance(row.avg_total, float)
+
+
+def _facts(df):
+    return df.select("opp_id", "event_name", "event_type", "start_date", "end_date", F.col("value").cast("double"))
+
+
+def test_shared_suite_groups_equal_the_single_metrics(spark, sf001):
+    from dealscope.plans import cycle_times as ct
+    from dealscope.plans import volumes
+    from dealscope.tables import Tables
+
+    t = Tables(spark, sf001)
+    combined = ct.milestone_opportunity_facts(t.milestones, t.opportunities)
+    single = (
+        _facts(ct.milestone_cycle_times(t.milestones))
+        .unionByName(_facts(volumes.quotes_per_opportunity(t.milestones)))
+        .unionByName(_facts(volumes.draft_priced_volume(t.opportunities, t.milestones)))
+        .unionByName(_facts(volumes.draft_unpriced_volume(t.opportunities, t.milestones)))
+    )
+    assert spark_rows(_facts(combined)) == spark_rows(single)
+
+    contracts = ct.contract_cycle_times(t.contract_log, t.milestones)
+    both = ct.contract_execution_time(t.contract_log, t.milestones).unionByName(ct.final_contract_time(t.contract_log, t.milestones))
+    assert spark_rows(contracts) == spark_rows(both)
+
+    sets = volumes.quote_set_facts(t.milestones, t.stage_history)
+    apart = _facts(volumes.quotes_per_set(t.milestones)).unionByName(_facts(volumes.set_desk_share(t.milestones, t.stage_history)))
+    assert spark_rows(_facts(sets)) == spark_rows(apart)
