@@ -68,7 +68,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh temporary folder; on a cluster a machine-local folder would break,
     so the call fails instead.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext; only the setting counts there
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set on this session") from None
+        return root
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
