@@ -266,3 +266,8 @@ def win_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_dwell(spark: SparkSession, base_dir: str) -> DataFrame:
     """First entry, visits and time spent per opportunity and stage."""
     return status.stage_dwell(load(spark, base_dir).stage_history)
+
+
+def stage_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Opportunities reaching each pipeline stage and the share that advanced beyond it."""
+    return status.stage_conversion(load(spark, base_dir).stage_history)

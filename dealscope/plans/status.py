@@ -231,3 +231,44 @@ def stage_dwell(stage_history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("visits"),
         F.sum(seconds).alias("dwell_seconds"),
     )
+
+
+# Pipeline stages in order; Closed Won is the top, lost or disqualified closes advance nowhere.
+PIPELINE_RANKS = {"0 Identify": 0, "1 Qualify": 1, "2 Solve": 2, "3 Propose": 3, "4 Negotiate": 4, "5 Closed Won": 5}
+
+
+def stage_conversion(stage_history: DataFrame) -> DataFrame:
+    """Per pipeline stage: opportunities that reached it, and how many later reached a higher stage.
+
+    An opportunity reached a stage if it has a history row in it; it
+    advanced if some row in a higher-ranked stage (Closed Won highest) is at
+    or after its first entry into the stage.  One aggregation per
+    opportunity computes every stage's first entry and latest higher-stage
+    time, so a hot opportunity is combined map-side.
+    """
+    rows = stage_history.where(F.col("opp_id").isNotNull() & F.col("changed_ts").isNotNull())
+    rank = F.lit(None).cast("int")
+    for stage, r in reversed(list(PIPELINE_RANKS.items())):
+        rank = F.when(F.col("stage") == stage, F.lit(r)).otherwise(rank)
+    rows = rows.withColumn("_rank", rank).where(F.col("_rank").isNotNull())
+    top = max(PIPELINE_RANKS.values())
+    per_opp = rows.groupBy("opp_id").agg(
+        *[F.min(F.when(F.col("_rank") == r, F.col("changed_ts"))).alias(f"in{r}") for r in range(top)],
+        *[F.max(F.when(F.col("_rank") > r, F.col("changed_ts"))).alias(f"up{r}") for r in range(top)],
+    )
+    names = {r: s for s, r in PIPELINE_RANKS.items()}
+    per_stage = F.array(
+        *[
+            F.struct(
+                F.lit(names[r]).alias("stage"),
+                F.col(f"in{r}").isNotNull().alias("reached"),
+                (F.col(f"up{r}") >= F.col(f"in{r}")).alias("advanced"),
+            )
+            for r in range(top)
+        ]
+    )
+    stages = per_opp.select(F.inline(per_stage)).where("reached")
+    counts = stages.groupBy("stage").agg(
+        F.count(F.lit(1)).alias("reached"), F.count_if(F.col("advanced")).alias("advanced")
+    )
+    return counts.withColumn("conversion", F.col("advanced") / F.col("reached"))
