@@ -42,23 +42,24 @@ from dealscope.session import checkpoint_root
 
 SEED = 42
 CLOSED_STAGES = ("5 Closed Won", "5 Closed Lost", "5 Closed Disqualified")
+# Category value standing in for NULL, so a missing segment or region is a category of its own.
 NULL_CATEGORY = "(none)"
+# Hashed term slots of product names.
 HASHED_SLOTS = 1000
+# Resolution of the key-hash train/test split.
+SPLIT_BUCKETS = 1_000_000
+# Target training rows per partition for iterative solvers, and for forests (more work per row).
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+ROWS_PER_FOREST_PARTITION = 5_000
 
 REGRESSION_SCHEMA = "n_train bigint, n_test bigint, rmse double, r2 double, baseline_rmse double"
 
 
 def _ensure_checkpoints(spark: SparkSession) -> None:
+    """Tree ensembles checkpoint their state; make sure the session has a checkpoint folder."""
     checkpoint_root(spark)
 
 
-SPLIT_BUCKETS = 1_000_000
-ROWS_PER_TRAINING_PARTITION = 1_000_000
-
-
-ROWS_PER_FOREST_PARTITION = 5_000
-
-
 def sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
     """The training set in about one partition per ``rows_per_partition`` rows (at least one).
 
