@@ -162,6 +162,7 @@ def test_price_forest_regression(spark, sf001):
 
 
 def test_majority_share_uses_training_class(spark):
+    # Class labels made up for the test.
     train = spark.createDataFrame([("a",), ("a",), ("b",)], "c string")
     test = spark.createDataFrame([("b",), ("a",), ("b",), ("b",)], "c string")
     assert model_plans._majority_share(train, test, "c") == 0.25

@@ -1,4 +1,4 @@
-"""Round trips through the sinks, in fresh temporary folders, on small rows built here."""
+"""Round trips through the sinks, in fresh temporary folders, on small rows made up for the test."""
 
 from __future__ import annotations
 
