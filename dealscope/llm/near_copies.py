@@ -26,6 +26,7 @@ WINDOW_WORDS = 5
 SIMILARITY = 0.8
 TABLES = 20  # sketches per text
 MINIMA = 5  # windows per sketch
+PARTNERS = 40  # texts of one group that a text meets besides its hub's matches
 
 
 def text_windows(column: pa.Array) -> Iterator[np.ndarray]:
@@ -144,8 +145,11 @@ def _links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 
     ``members`` has each group's texts (``sketch``, ``text_key``, ``n_windows``)
     with their ``place``, 1 for the hub.  Every text meets the hub first.  Those
-    that match it are connected and done; the others meet the next 8, 64, ...
-    texts of the group until they match one or have met all.  One minus the
+    that match it are connected and done; the others meet the group's next most
+    central texts, up to ``PARTNERS``, until they match one that the hub matches.  So
+    smaller groups are compared in full.  A larger one forms around a passage that many
+    texts share; two of them that are alike as a whole also share sketches
+    from the rest of their text, whose groups are small.  One minus the
     similarity is a distance, so a text further than twice the allowed distance
     from the hub cannot match a text that the hub matches; such pairs are
     left out.
@@ -158,25 +162,30 @@ def _links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     met = members.where("place > 1").join(target.where("other_place = 1"), "sketch")
     tested = _aligned(met.where(ratio >= loose).select(*pair).distinct(), texts, loose)
     state = F.when(F.col("similarity") >= similarity, "linked").when(F.col("similarity") >= loose, "near").otherwise("far")
-    judged = met.join(_both_ways(tested), ["text_key", "other"], "left").select("sketch", "text_key", "n_windows", "place", state.alias("state"))
-    judged = staged(judged, "judged")
+    judged = met.join(_both_ways(tested), ["text_key", "other"], "left")
+    judged = staged(judged.select("sketch", "text_key", "n_windows", "place", state.alias("state"), F.col("other").alias("hub")), "judged")
+    hubs = judged.select("hub").distinct()
     waiting, done = judged.where("state <> 'linked'"), 1
     # The group's other texts, as partners for those that did not match the hub.
     target = judged.select("sketch", F.col("text_key").alias("other"), F.col("n_windows").alias("other_windows"), F.col("place").alias("other_place"), F.col("state").alias("other_state"))
     while True:
-        limit = done * 8
+        limit = min(done * 8, PARTNERS)
         reach = target.where((F.col("other_place") > done) & (F.col("other_place") <= limit))
         met = waiting.join(reach, "sketch").where((F.col("text_key") != F.col("other")) & (ratio >= similarity))
-        met = staged(met.where("not (state = 'far' and other_state = 'linked')").select("sketch", "text_key", "other"), "met")
+        met = staged(met.where("not (state = 'far' and other_state = 'linked')").select(*pair).distinct(), "met")
         if not met.isEmpty():
-            found = _aligned(met.select(*pair).distinct().join(tested.select("a", "b"), ["a", "b"], "left_anti"), texts, similarity)
+            found = _aligned(met.join(tested.select("a", "b"), ["a", "b"], "left_anti"), texts, similarity)
             tested = tested.union(found)
-            matched = met.join(_both_ways(tested).where(F.col("similarity") >= similarity), ["text_key", "other"])
-            waiting = waiting.join(matched.select("sketch", "text_key").distinct(), ["sketch", "text_key"], "left_anti")
+            # A text is connected to a hub once it matches a text that the hub matches, in whichever group they met.
+            linked = _both_ways(tested.where(F.col("similarity") >= similarity)).drop("similarity")
+            to_hub = linked.join(hubs, F.col("other") == F.col("hub")).select(F.col("text_key").alias("other"), "hub")
+            open_texts = waiting.select("text_key", "hub").distinct()
+            connected = open_texts.join(linked, "text_key").join(to_hub, ["other", "hub"]).select("text_key", "hub").distinct()
+            waiting = waiting.join(connected, ["text_key", "hub"], "left_anti")
         done = limit
         larger = target.where(F.col("other_place") > done).select("sketch").distinct()
         waiting = staged(waiting.join(larger, "sketch"), "waiting")
-        if waiting.isEmpty():
+        if done >= PARTNERS or waiting.isEmpty():
             return tested.where(F.col("similarity") >= similarity)
 
 
