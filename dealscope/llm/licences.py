@@ -13,11 +13,14 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # after lower-casing: digits, a-z and everything beyond ASCII
+LETTER = r"[0-9a-z\x{80}-\x{10FFFF}]"  # in lower-cased text: digits, a-z and everything beyond ASCII
+WORD = LETTER + "+"
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 CONTAINMENT = 0.8
@@ -34,7 +37,7 @@ NOTICES = {
 
 
 # A word's neighbour on either side must not belong to the word.
-_START, _END = r"(?<![^\x00-\x2F\x3A-\x60\x7B-\x7F])", r"(?![^\x00-\x2F\x3A-\x60\x7B-\x7F])"
+_START, _END = f"(?<!{LETTER})", f"(?!{LETTER})"
 
 
 def _any_of(words: Iterable[str]) -> str:
@@ -52,12 +55,13 @@ def _literals(values: Iterable[str]) -> Column:
 def rank_words(docs: DataFrame, words: Iterable[str]) -> list[str]:
     """``words`` by the number of documents that hold them, rarest first.
 
-    One pass over all texts; the result has as many rows as there are words.
+    One pass over all texts gives one row with a count per word.
     """
     words = sorted(set(words))
-    held = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_any_of(words)), F.lit(0)))
-    counts = {r["word"]: r["count"] for r in docs.select(F.explode(held).alias("word")).groupBy("word").count().collect()}
-    return sorted(words, key=lambda w: (counts.get(w, 0), w))
+    text = F.lower("text")
+    # Substring search is much cheaper than matching whole words, and the order only steers the filters.
+    counts = docs.select(*[F.count_if(text.contains(w)).alias(w) for w in words]).first()
+    return sorted(words, key=lambda w: (counts[w], w))
 
 
 def _notice_hits(text: Column, notices: Mapping[str, list[str]], ranked: list[str], containment: float) -> Column:
@@ -68,7 +72,10 @@ def _notice_hits(text: Column, notices: Mapping[str, list[str]], ranked: list[st
         tokens = sorted(words, key=order.__getitem__)
         needed = math.ceil(containment * len(tokens) - 1e-9)
         plans.append((label, tokens, needed, tokens[: len(tokens) - needed + 1]))
-    rare = _any_of(sorted({w for *_, prefix in plans for w in prefix}))
+    rare = sorted({w for *_, prefix in plans for w in prefix})
+
+    def may_match(part: Column) -> Column:
+        return reduce(or_, (part.contains(w) for w in rare))
 
     def compare(line: Column) -> Column:
         tokens = F.array_distinct(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))
@@ -81,8 +88,8 @@ def _notice_hits(text: Column, notices: Mapping[str, list[str]], ranked: list[st
             hits.append(F.when(possible & (shared >= needed), F.struct(F.lit(label).alias("label"), (shared / len(theirs)).alias("contained"))))
         return F.array_compact(F.array(*hits))
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(rare))
-    return F.when(text.rlike(rare), F.flatten(F.transform(lines, compare)))
+    lines = F.filter(F.split(text, "\n"), may_match)
+    return F.when(may_match(text), F.flatten(F.transform(lines, compare)))
 
 
 def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
@@ -102,7 +109,8 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     phrase = _any_of(phrases)
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.lower(F.coalesce(docs["text"], F.lit(""))).alias("text"))
     text, found = F.col("text"), F.col("n_base") > 0
-    rows = rows.withColumn("n_words", _n_words(text)).withColumn("n_base", F.regexp_count(text, F.lit(phrase)).cast("long"))
+    hint = reduce(or_, (reduce(and_, (text.contains(word) for word in p.split())) for p in phrases))
+    rows = rows.withColumn("n_words", _n_words(text)).withColumn("n_base", F.when(hint, F.regexp_count(text, F.lit(phrase)).cast("long")).otherwise(0))
     before_first = F.element_at(F.split(text, phrase, 2), 1)
     before_last = F.regexp_extract(text, f"(?s)^(.*){phrase}", 1)
     base = F.array_compact(F.array(*[F.when(text.rlike(_any_of([p])), F.lit(label)) for p, label in phrases.items()]))
