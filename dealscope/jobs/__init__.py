@@ -28,5 +28,5 @@ def job_output(spark: SparkSession, job: str, base_dir: str, out_dir: str | None
     """Output folder of a job: ``out_dir`` or a stable folder per job and input."""
     if out_dir:
         return out_dir
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return os.path.join(output_dir(spark, job), tag)
+    place = base_dir.rstrip("/") if ":/" in base_dir else os.path.abspath(base_dir)
+    return f"{output_dir(spark, job)}/{hashlib.sha1(place.encode()).hexdigest()[:12]}"

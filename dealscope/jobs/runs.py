@@ -98,6 +98,25 @@ SUITE_GROUPS: list[tuple[str, Callable[[Tables], DataFrame]]] = [
 ]
 
 
+# If a group fails, its metrics are computed one by one, so only those that cannot be are missing.
+SINGLE_METRICS: dict[str, dict[str, Callable[[Tables], DataFrame]]] = {
+    "milestone_opportunity_facts": {
+        **{name: lambda t, name=name: ct.milestone_cycle_times(t.milestones, [name]) for name in ct.MILESTONE_SPANS},
+        "quotes_per_opportunity": lambda t: volumes.quotes_per_opportunity(t.milestones),
+        "draft_priced_volume": lambda t: volumes.draft_priced_volume(t.opportunities, t.milestones),
+        "draft_unpriced_volume": lambda t: volumes.draft_unpriced_volume(t.opportunities, t.milestones),
+    },
+    "contract_cycle_times": {
+        "contract_execution_time": lambda t: ct.contract_execution_time(t.contract_log, t.milestones),
+        "final_contract_time": lambda t: ct.final_contract_time(t.contract_log, t.milestones),
+    },
+    "quote_set_facts": {
+        "quotes_per_set": lambda t: volumes.quotes_per_set(t.milestones),
+        "set_desk_share": lambda t: volumes.set_desk_share(t.milestones, t.stage_history),
+    },
+}
+
+
 def metric_suite_run(
     spark: SparkSession,
     base_dir: str,
@@ -107,10 +126,10 @@ def metric_suite_run(
 ) -> DataFrame:
     """Compute every per-opportunity metric and write them as one fact table for the run date.
 
-    Groups are staged as concurrent jobs; a failing group is recorded in the
-    run's status table and skipped.  The fact table is partitioned by run date and
-    the run replaces that date's partition in one write.  A single-file CSV
-    report of the run is written beside it.
+    Groups are staged as concurrent jobs; the metrics of a failing group are then
+    tried one by one, and each outcome is recorded in the run's status table.  The
+    fact table has one folder per run date, which the run replaces as a whole.
+    A single-file CSV report beside it sums up each metric by month.
     """
     t = load(spark, base_dir)
     out = job_output(spark, "metric_suite_run", base_dir, out_dir)
@@ -129,18 +148,27 @@ def metric_suite_run(
     # ones share the cluster instead of queueing behind each other.
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
         outcomes = list(pool.map(stage, SUITE_GROUPS))
+        singles = [one for name, state, _ in outcomes if state == "failed" for one in SINGLE_METRICS.get(name, {}).items()]
+        outcomes += pool.map(stage, singles)
     done = [name for name, state, _ in outcomes if state == "ok"]
     staged_facts = spark.createDataFrame([], FACT_SCHEMA)
     for name in done:
         staged_facts = staged_facts.unionByName(spark.read.schema(FACT_SCHEMA).parquet(f"{out}/_staging/run_date={day}/{name}"))
-    write_dated(staged_facts.withColumn("run_date", F.lit(day)), f"{out}/facts", "run_date")
+    write_table(staged_facts, f"{out}/facts/run_date={day}")
     run_log = spark.createDataFrame(outcomes, "metric_group string, state string, error string")
     write_table(run_log, f"{out}/status/run_date={day}")
-    facts = spark.read.parquet(f"{out}/facts").where(F.col("run_date") == day).drop("run_date")
-    write_report(facts, f"{out}/report/run_date={day}")
+    facts = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/facts/run_date={day}")
+    write_report(monthly_summary(facts, "event_name", "end_date", "value"), f"{out}/report/run_date={day}")
     return facts
 
 
+def monthly_summary(rows: DataFrame, name: str, date: str, value: str) -> DataFrame:
+    """Rows, and smallest, mean and largest value, per name and month: small enough for a one-file report."""
+    month = F.date_format(date, "yyyy-MM").alias("month")
+    stats = [F.count("*").alias("rows"), F.min(value).alias("least"), F.avg(value).alias("mean"), F.max(value).alias("most")]
+    return rows.groupBy(name, month).agg(*stats).orderBy(name, "month")
+
+
 def funnel_rows(t: Tables, entries: DataFrame | None = None, touches: DataFrame | None = None) -> DataFrame:
     """All funnel stages in the column set of the qualified stages."""
     entries = entries if entries is not None else funnel.lead_stage_entries(t.lead_history)
@@ -203,8 +231,14 @@ def weekly_adoption_run(
     """
     t = load(spark, base_dir)
     out = job_output(spark, "weekly_adoption_run", base_dir, out_dir)
-    snapshots = trends.adoption_snapshots(t.stage_history, t.milestones, anchor, until)
+    checkpoint_root(spark)
+    snapshots = trends.adoption_snapshots(t.stage_history, t.milestones, anchor, until).checkpoint()
     write_dated(snapshots, f"{out}/snapshots", "end_date")
+    # A date of this run that has no rows now must not keep those of an earlier run.
+    written = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{out}/snapshots").where(F.col("end_date").between(F.lit(anchor), F.lit(until)))
+    stale = written.select("end_date").distinct().join(snapshots.select("end_date").distinct(), "end_date", "left_anti")
+    for row in stale.collect():  # one row per date
+        write_table(snapshots.drop("end_date").limit(0), f"{out}/snapshots/end_date={row['end_date']}")
     return consolidate_snapshots(spark, f"{out}/snapshots", first, last)
 
 

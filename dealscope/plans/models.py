@@ -49,8 +49,6 @@ HASHED_SLOTS = 1000
 # Resolution of the key-hash train/test split.
 SPLIT_BUCKETS = 1_000_000
 # Target training rows per partition for iterative solvers, and for forests (more work per row).
-ROWS_PER_TRAINING_PARTITION = 1_000_000
-ROWS_PER_FOREST_PARTITION = 5_000
 
 REGRESSION_SCHEMA = "n_train bigint, n_test bigint, rmse double, r2 double, baseline_rmse double"
 
@@ -60,18 +58,6 @@ def _ensure_checkpoints(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
-def sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
-    """The training set in about one partition per ``rows_per_partition`` rows (at least one).
-
-    Iterative solvers run one or more jobs per iteration; a small training
-    set spread over many partitions pays task scheduling on every one of
-    them.  ``coalesce`` only ever merges partitions, so a large training set
-    keeps the parallelism it has.  Forests do much more work per row and
-    use a smaller target.
-    """
-    return df.coalesce(max(1, -(-rows // rows_per_partition)))
-
-
 def split(rows: DataFrame, test_share: float, keys: list[str], seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """Seeded train / test split decided by a hash of each row's key columns.
 
@@ -84,7 +70,8 @@ def split(rows: DataFrame, test_share: float, keys: list[str], seed: int = SEED)
     flagged = rows.withColumn("_test", bucket < F.lit(int(test_share * SPLIT_BUCKETS)))
     train = flagged.where(~F.col("_test")).drop("_test", *keys)
     test = flagged.where(F.col("_test")).drop("_test", *keys)
-    return train.persist(StorageLevel.MEMORY_AND_DISK), test
+    # Spark sizes the kept partitions by bytes: few for a small set, many for a large one.
+    return train.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK), test
 
 
 def regression_scores(scored: DataFrame, train: DataFrame, label: str = "label") -> dict:
@@ -150,7 +137,7 @@ def price_model(spark: SparkSession, price_lines: DataFrame, model_dir: str) ->
             ),
         ]
     )
-    model = pipeline.fit(sized(grouped, grouped.count()))
+    model = pipeline.fit(grouped.hint("rebalance"))
     model.write().overwrite().save(model_dir)
     reloaded = PipelineModel.load(model_dir)
     first = model.transform(test).select("label", F.col("prediction").alias("p1"), "country", "level4")
@@ -190,7 +177,7 @@ def charge_linear_regression(spark: SparkSession, price_lines: DataFrame) -> Dat
         ]
     ).fit(rows)
     data = features.transform(rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-    model = LinearRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8).fit(sized(data, data.count()))
+    model = LinearRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8).fit(data.hint("rebalance"))
     summary = model.summary
     out = spark.createDataFrame(
         [
@@ -234,22 +221,28 @@ def product_text_regression(spark: SparkSession, price_lines: DataFrame) -> Data
     data = name_terms(rows, "product_name").withColumnRenamed("terms", "features")
     train, test = split(data, 0.2, ["product_instance"])
     n_train = train.count()
-    model = LinearRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0).fit(sized(train, n_train))
+    model = LinearRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0).fit(train)
     scores = regression_scores(model.transform(test), train)
     train.unpersist()
     return _regression_row(spark, n_train, scores)
 
 
+LEAST_BOOKING = 0.01
+
+
 def closed_opportunities(opportunities: DataFrame) -> DataFrame:
-    """Closed opportunities with a booking: label 1 if won, log booking, segment and region (NULL a category)."""
+    """Closed opportunities with a booking: label 1 if won, log booking, segment and region (NULL a category).
+
+    Credits and empty bookings (0 or less) count as the smallest amount of money.
+    """
     rows = opportunities.where(F.col("stage").isin(*CLOSED_STAGES) & F.col("booking").isNotNull())
     return rows.select(
         "opp_id",
         F.when(F.col("stage") == "5 Closed Won", 1.0).otherwise(0.0).alias("label"),
-        F.log(F.col("booking").cast("double")).alias("log_booking"),
+        F.coalesce(F.log(F.greatest(F.col("booking").cast("double"), F.lit(LEAST_BOOKING))), F.lit(0.0)).alias("log_booking"),
         F.coalesce(F.col("segment"), F.lit(NULL_CATEGORY)).alias("segment"),
         F.coalesce(F.col("region"), F.lit(NULL_CATEGORY)).alias("region"),
-    ).where(F.col("log_booking").isNotNull())
+    )
 
 
 def _one_hot_features(rows: DataFrame, categories: list[str], numeric: list[str]) -> PipelineModel:
@@ -270,7 +263,7 @@ def won_svm(spark: SparkSession, opportunities: DataFrame, model_dir: str) -> Da
     train, test = split(rows, 0.4, ["opp_id"])
     n_train = train.count()
     features = _one_hot_features(train, ["segment", "region"], ["log_booking"])
-    model = LinearSVC(maxIter=100).fit(sized(features.transform(train), n_train))
+    model = LinearSVC(maxIter=100).fit(features.transform(train))
     model.write().overwrite().save(model_dir)
     reloaded = LinearSVCModel.load(model_dir)
     scored = reloaded.transform(features.transform(test))
@@ -302,7 +295,7 @@ def won_svm_l1(spark: SparkSession, opportunities: DataFrame) -> DataFrame:
         return scaler.transform(features.transform(df)).select("label", "scaled")
 
     n_train = train.count()
-    points = sized(prepare(train), n_train).rdd.map(lambda r: LabeledPoint(r["label"], MLlibVectors.fromML(r["scaled"])))
+    points = prepare(train).rdd.map(lambda r: LabeledPoint(r["label"], MLlibVectors.fromML(r["scaled"])))
     points.persist(StorageLevel.MEMORY_AND_DISK)
     model = SVMWithSGD.train(points, iterations=200, step=1.0, regParam=0.1, regType="l1", intercept=True)
     weights = [float(w) for w in model.weights.toArray()]
@@ -333,14 +326,14 @@ def product_family_classifier(spark: SparkSession, price_lines: DataFrame, model
         F.log1p(F.greatest(F.col("one_time").cast("double"), F.lit(0.0))).alias("log_one_time"),
     )
     train, test = split(rows, 0.3, ["product_instance"])
-    label = StringIndexer(inputCol="level1", outputCol="label", handleInvalid="keep").fit(train)
+    label = StringIndexer(inputCol="level1", outputCol="label").fit(rows)
     features = _one_hot_features(train, ["country"], ["log_recurring", "log_one_time"])
 
     def prepare(df: DataFrame) -> DataFrame:
         return features.transform(label.transform(df))
 
     n_train = train.count()
-    model = LogisticRegression(family="multinomial", maxIter=100).fit(sized(prepare(train), n_train))
+    model = LogisticRegression(family="multinomial", maxIter=100).fit(prepare(train))
     model.write().overwrite().save(model_dir)
     scored = LogisticRegressionModel.load(model_dir).transform(prepare(test))
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
@@ -382,7 +375,7 @@ def won_gbt_classifier(spark: SparkSession, opportunities: DataFrame) -> DataFra
         ]
     )
     n_train = train.count()
-    model = pipeline.fit(sized(train, n_train))
+    model = pipeline.fit(train)
     margin = vector_to_array("rawPrediction")[1]
     scored = model.transform(test).select("label", (1.0 / (1.0 + F.exp(-margin))).alias("probability_won"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability_won", metricName="areaUnderROC").evaluate(scored)
@@ -431,7 +424,7 @@ def charge_gbt_regression(spark: SparkSession, price_lines: DataFrame) -> DataFr
         ]
     )
     n_train = train.count()
-    model = pipeline.fit(sized(prepare(train), n_train))
+    model = pipeline.fit(prepare(train))
     scores = regression_scores(model.transform(prepare(test)), train)
     train.unpersist()
     return _regression_row(spark, n_train, scores)
@@ -471,7 +464,7 @@ def price_bucket_forest(spark: SparkSession, price_lines: DataFrame) -> DataFram
     formula = RFormula(formula="total ~ country + level4", featuresCol="features", labelCol="formula_label", handleInvalid="keep")
     pipeline = Pipeline(stages=[formula, RandomForestClassifier(labelCol="bucket", numTrees=20, maxDepth=10, seed=SEED)])
     n_train = train.count()
-    model = pipeline.fit(sized(train, n_train, ROWS_PER_FOREST_PARTITION))
+    model = pipeline.fit(train)
     scored = model.transform(test)
     accuracy = MulticlassClassificationEvaluator(labelCol="bucket", metricName="accuracy").evaluate(scored)
     majority = _majority_share(train, test, "bucket")
@@ -491,7 +484,7 @@ def price_forest_regression(spark: SparkSession, price_lines: DataFrame) -> Data
     formula = RFormula(formula="total ~ country + level4", handleInvalid="keep")
     pipeline = Pipeline(stages=[formula, RandomForestRegressor(numTrees=20, maxDepth=10, seed=SEED)])
     n_train = train.count()
-    model = pipeline.fit(sized(train, n_train, ROWS_PER_FOREST_PARTITION))
+    model = pipeline.fit(train)
     scores = regression_scores(model.transform(test), train, label="total")
     train.unpersist()
     return _regression_row(spark, n_train, scores)

@@ -241,8 +241,8 @@ def stage_conversion(stage_history: DataFrame) -> DataFrame:
     """Per pipeline stage: opportunities that reached it, and how many later reached a higher stage.
 
     An opportunity reached a stage if it has a history row in it; it
-    advanced if some row in a higher-ranked stage (Closed Won highest) is at
-    or after its first entry into the stage.  One aggregation per
+    advanced if some row in a higher-ranked stage (Closed Won highest) follows
+    its first entry into the stage, by time and then history id.  One aggregation per
     opportunity computes every stage's first entry and latest higher-stage
     time, so a hot opportunity is combined map-side.
     """
@@ -252,9 +252,10 @@ def stage_conversion(stage_history: DataFrame) -> DataFrame:
         rank = F.when(F.col("stage") == stage, F.lit(r)).otherwise(rank)
     rows = rows.withColumn("_rank", rank).where(F.col("_rank").isNotNull())
     top = max(PIPELINE_RANKS.values())
+    saved = F.struct("changed_ts", "history_id")
     per_opp = rows.groupBy("opp_id").agg(
-        *[F.min(F.when(F.col("_rank") == r, F.col("changed_ts"))).alias(f"in{r}") for r in range(top)],
-        *[F.max(F.when(F.col("_rank") > r, F.col("changed_ts"))).alias(f"up{r}") for r in range(top)],
+        *[F.min(F.when(F.col("_rank") == r, saved)).alias(f"in{r}") for r in range(top)],
+        *[F.max(F.when(F.col("_rank") > r, saved)).alias(f"up{r}") for r in range(top)],
     )
     names = {r: s for s, r in PIPELINE_RANKS.items()}
     per_stage = F.array(
@@ -262,7 +263,7 @@ def stage_conversion(stage_history: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(names[r]).alias("stage"),
                 F.col(f"in{r}").isNotNull().alias("reached"),
-                (F.col(f"up{r}") >= F.col(f"in{r}")).alias("advanced"),
+                (F.col(f"up{r}") > F.col(f"in{r}")).alias("advanced"),
             )
             for r in range(top)
         ]

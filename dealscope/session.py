@@ -8,9 +8,7 @@ partitions at run time.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -98,9 +96,6 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     """
     if out_dir:
         return out_dir
-    return os.path.join(checkpoint_root(spark), "dealscope-output", job)
-
-
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run's intermediate files."""
-    return os.path.join(checkpoint_root(spark), "dealscope-scratch", f"{purpose}-{uuid.uuid4().hex}")
+    # Not the session's own checkpoint folder, whose name changes at every start.
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/dealscope-output/{job}"

@@ -15,6 +15,9 @@ changes the result.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +44,33 @@ def read_status_table(spark: SparkSession, path: str) -> DataFrame:
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# The file source skips files much older than the newest one unless told otherwise.
+ANY_AGE = "36500d"
+
+
+def merge_rewritten_files(source: DataFrame, table_path: str, seen_path: str) -> None:
+    """Merge files that were written again under their old name, which a file stream never reads twice.
+
+    ``seen_path`` keeps one row per file and modification time.  Merging the same
+    update again changes nothing, so an interrupted call can simply be repeated.
+    """
+    spark = source.sparkSession
+    files = source.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("written")).distinct()
+    try:
+        seen = spark.read.parquet(seen_path)
+    except AnalysisException:  # first run
+        files.write.parquet(seen_path)
+        return
+    fresh = files.join(seen, ["path", "written"], "left_anti").persist()
+    again = fresh.join(seen.select("path").distinct(), "path", "left_semi")
+    if not again.isEmpty():
+        rows = source.withColumn("path", F.col("_metadata.file_path")).join(again.select("path"), "path", "left_semi").drop("path")
+        merged = merge_candidates(status_updates(rows), "opp_id", list(STATUS_FIELDS))
+        merged.write.parquet(f"{table_path}/batch_id=again-{uuid.uuid4().hex}")
+    fresh.write.mode("append").parquet(seen_path)
+    fresh.unpersist()
+
+
 def run_status_stream(
     spark: SparkSession,
     source_path: str,
@@ -61,6 +91,7 @@ def run_status_stream(
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     batch_view = spark.read.parquet(source_path)
     reader = spark.readStream.schema(batch_view.schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFileAge", ANY_AGE)
     files = batch_view.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + source_path.rstrip("/").rsplit("/", 1)[-1]):
         # A table stored as one file: stream its folder, keeping only that file name.
@@ -81,6 +112,7 @@ def run_status_stream(
         .start()
     )
     query.awaitTermination()
+    merge_rewritten_files(batch_view, table_path, f"{checkpoint_path}-files")
 
 
 def opportunity_status_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

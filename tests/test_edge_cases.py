@@ -17,7 +17,7 @@ from dealscope.functions.timeparse import parse_timestamp
 from dealscope.operators.merge import upsert_non_null
 from dealscope.operators.sequence import with_neighbour
 from dealscope.plans import cycle_times as ct
-from dealscope.plans import funnel, logs, status, trends, volumes
+from dealscope.plans import funnel, logs, models, status, trends, volumes
 from dealscope.sources.feeds import MILESTONE_LAYOUT
 from dealscope.sources.delimited import parse_feed
 
@@ -283,3 +283,17 @@ def test_state_changes_with_hourly_buckets(spark):
     hourly = state_changes(hist, "opp_id", ["changed_ts", "history_id"], "stage", bucket=F.date_trunc("hour", "changed_ts"))
     daily = state_changes(hist, "opp_id", ["changed_ts", "history_id"], "stage")
     assert sorted(r.history_id for r in hourly.collect()) == sorted(r.history_id for r in daily.collect()) == [1, 3, 5]
+
+
+def test_a_later_save_at_the_same_instant_decides_conversion(spark):
+    at = dt.datetime(2018, 1, 1)
+    rows = [(1, at, "3 Propose", 1), (1, at, "2 Solve", 2), (2, at, "2 Solve", 3), (2, at, "3 Propose", 4)]
+    history = spark.createDataFrame(rows, "opp_id long, changed_ts timestamp, stage string, history_id long")
+    found = {r.stage: (r.reached, r.advanced) for r in status.stage_conversion(history).collect()}
+    assert found == {"2 Solve": (2, 1), "3 Propose": (2, 0)}
+
+
+def test_closed_opportunities_keep_empty_bookings(spark):
+    rows = [(1, "5 Closed Won", 0.0, None, "EMEA"), (2, "5 Closed Lost", -5.0, "Large", None), (3, "5 Closed Won", None, "Large", "EMEA")]
+    deals = spark.createDataFrame(rows, "opp_id long, stage string, booking double, segment string, region string")
+    assert {r.opp_id for r in models.closed_opportunities(deals).collect()} == {1, 2}
