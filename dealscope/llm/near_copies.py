@@ -6,6 +6,11 @@ occurrence number.  A sketch keeps the few windows with the smallest hashes
 the chance follows edit similarity rather than set overlap.  Texts that share a
 sketch are candidates; an alignment of their windows inside a diagonal band
 decides.
+
+Every text is first aligned with the hub of each of its groups, which settles
+groups of copies with one comparison per copy.  Texts that a hub leaves open are
+looked up by their rarest windows: two texts that are alike enough must share one
+of these, so no pair is missed however large the group is.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ WINDOW_WORDS = 5
 SIMILARITY = 0.8
 TABLES = 20  # sketches per text
 MINIMA = 5  # windows per sketch
-PARTNERS = 40  # texts of one group that a text meets besides its hub's matches
+SLOTS = 1 << 21  # counters that window frequencies are hashed to; bounds the table that tasks receive
 
 
 def text_windows(column: pa.Array) -> Iterator[np.ndarray]:
@@ -136,57 +141,103 @@ def _aligned(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return staged(rows.mapInArrow(_align_batches(least), "a binary, b binary, similarity double"), "aligned")
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.col("a").alias("text_key"), F.col("b").alias("other"), "similarity").union(pairs.select("b", "a", "similarity"))
-
-
-def _links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of texts at least ``similarity`` alike, enough to connect every group.
+def _hub_links(members: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links of every text to the hubs of its groups, and the texts these leave open.
 
-    ``members`` has each group's texts (``sketch``, ``text_key``, ``n_windows``)
-    with their ``place``, 1 for the hub.  Every text meets the hub first.  Those
-    that match it are connected and done; the others meet the group's next most
-    central texts, up to ``PARTNERS``, until they match one that the hub matches.  So
-    smaller groups are compared in full.  A larger one forms around a passage that many
-    texts share; two of them that are alike as a whole also share sketches
-    from the rest of their text, whose groups are small.  One minus the
-    similarity is a distance, so a text further than twice the allowed distance
-    from the hub cannot match a text that the hub matches; such pairs are
-    left out.
+    ``members`` has each group's texts (``sketch``, ``text_key``, ``n_windows``,
+    ``weight``); the hub is the one of largest weight.  The second result has
+    ``text_key`` and ``open``: true for texts that some hub did not match, false for
+    texts that only serve as partners.  One minus the similarity is a distance, so a text
+    further than twice the allowed distance from the hub cannot match a text that
+    the hub matches.
     """
     loose = max(2 * similarity - 1, 0.0)
-    ratio = F.least("n_windows", "other_windows") / F.greatest("n_windows", "other_windows")
-    target = members.select("sketch", F.col("text_key").alias("other"), F.col("n_windows").alias("other_windows"), F.col("place").alias("other_place"))
+    hubs = members.groupBy("sketch").agg(F.max(F.struct("weight", "text_key", "n_windows")).alias("hub"))
+    met = members.join(hubs, "sketch").where("text_key <> hub.text_key").withColumn("other", F.col("hub.text_key"))
+    ratio = F.least("n_windows", "hub.n_windows") / F.greatest("n_windows", "hub.n_windows")
     pair = [F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b")]
-
-    met = members.where("place > 1").join(target.where("other_place = 1"), "sketch")
     tested = _aligned(met.where(ratio >= loose).select(*pair).distinct(), texts, loose)
-    state = F.when(F.col("similarity") >= similarity, "linked").when(F.col("similarity") >= loose, "near").otherwise("far")
-    judged = met.join(_both_ways(tested), ["text_key", "other"], "left")
-    judged = staged(judged.select("sketch", "text_key", "n_windows", "place", state.alias("state"), F.col("other").alias("hub")), "judged")
-    hubs = judged.select("hub").distinct()
-    waiting, done = judged.where("state <> 'linked'"), 1
-    # The group's other texts, as partners for those that did not match the hub.
-    target = judged.select("sketch", F.col("text_key").alias("other"), F.col("n_windows").alias("other_windows"), F.col("place").alias("other_place"), F.col("state").alias("other_state"))
-    while True:
-        limit = min(done * 8, PARTNERS)
-        reach = target.where((F.col("other_place") > done) & (F.col("other_place") <= limit))
-        met = waiting.join(reach, "sketch").where((F.col("text_key") != F.col("other")) & (ratio >= similarity))
-        met = staged(met.where("not (state = 'far' and other_state = 'linked')").select(*pair).distinct(), "met")
-        if not met.isEmpty():
-            found = _aligned(met.join(tested.select("a", "b"), ["a", "b"], "left_anti"), texts, similarity)
-            tested = tested.union(found)
-            # A text is connected to a hub once it matches a text that the hub matches, in whichever group they met.
-            linked = _both_ways(tested.where(F.col("similarity") >= similarity)).drop("similarity")
-            to_hub = linked.join(hubs, F.col("other") == F.col("hub")).select(F.col("text_key").alias("other"), "hub")
-            open_texts = waiting.select("text_key", "hub").distinct()
-            connected = open_texts.join(linked, "text_key").join(to_hub, ["other", "hub"]).select("text_key", "hub").distinct()
-            waiting = waiting.join(connected, ["text_key", "hub"], "left_anti")
-        done = limit
-        larger = target.where(F.col("other_place") > done).select("sketch").distinct()
-        waiting = staged(waiting.join(larger, "sketch"), "waiting")
-        if done >= PARTNERS or waiting.isEmpty():
-            return tested.where(F.col("similarity") >= similarity)
+
+    both_ways = tested.select(F.col("a").alias("text_key"), F.col("b").alias("other"), "similarity").union(tested.select("b", "a", "similarity"))
+    score = F.coalesce("similarity", F.lit(0.0))
+    judged = met.join(both_ways, ["text_key", "other"], "left")
+    judged = staged(judged.select("sketch", "text_key", (score >= similarity).alias("linked"), (score >= loose).alias("near")), "judged")
+    groups = judged.groupBy("sketch").agg(F.count("*").alias("size"), F.count_if(~F.col("linked")).alias("n_open"), F.count_if(F.col("near") & ~F.col("linked")).alias("n_near"))
+    unsettled = judged.join(groups.where("size > 1 and n_open > 0"), "sketch").where("not linked or n_near > 0")
+    return tested.where(F.col("similarity") >= similarity), unsettled.groupBy("text_key").agg(F.max(~F.col("linked")).alias("open"))
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for windows in text_windows(batch.column("text")):
+            slots, counts = np.unique(windows % np.uint64(SLOTS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(counts)], names=["slot", "n"])
+
+
+def rare_prefix(windows: np.ndarray, frequency: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest windows of a text, one of which every text at least ``least`` alike shares.
+
+    Also returns how many windows, itself included, come no earlier in the common
+    order: a bound on what two texts that first meet in this window can share.  Windows
+    that no other text has are left out.
+    """
+    counts = frequency[windows % np.uint64(len(frequency))]
+    order = np.lexsort((windows, counts))[: len(windows) - int(np.ceil(least * len(windows) - 1e-9)) + 1]
+    shared = counts[order] > 1
+    return windows[order][shared], (len(windows) - np.arange(len(order)))[shared]
+
+
+def _prefix_batches(frequency: np.ndarray, least: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, windows in enumerate(text_windows(batch.column("text"))):
+                rare, remaining = rare_prefix(windows, frequency, least)
+                if len(rare):
+                    repeat = np.full(len(rare), row)
+                    columns = [batch.column(c).take(pa.array(repeat)) for c in ("text_key", "component", "open")]
+                    sizes = pa.array(np.full(len(rare), len(windows)))
+                    yield pa.RecordBatch.from_arrays([pa.array(rare.view(np.int64)), *columns, sizes, pa.array(remaining)], names=["window", "text_key", "component", "open", "n_windows", "remaining"])
+
+    return run
+
+
+def _rare_window_links(unsettled: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """All links between an open text and texts of other components.
+
+    ``unsettled`` has ``text_key``, ``component`` and ``open``.  Windows are ordered by
+    frequency, counted in ``SLOTS`` hashed counters: a collision only makes a window
+    look more common than it is, which costs time but loses no pair.
+    """
+    rows = texts.join(unsettled, "text_key").select("text_key", "component", "open", "text")
+    counted = rows.select("text").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(SLOTS, dtype=np.int64)
+    frequency[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    schema = "window long, text_key binary, component binary, open boolean, n_windows long, remaining long"
+    postings = staged(rows.mapInArrow(_prefix_batches(frequency, similarity), schema), "postings")
+    # Windows inside one component have nothing left to connect.
+    useful = postings.groupBy("window").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("open").alias("any_open")).where("low <> high and any_open")
+    postings = postings.join(useful.select("window"), "window")
+    a, b = postings.alias("a"), postings.alias("b")
+    needed = (F.col("a.n_windows") + F.col("b.n_windows")) * (similarity / (1 + similarity)) - 1e-6
+    alike = (F.col("a.text_key") < F.col("b.text_key")) & (F.col("a.component") != F.col("b.component")) & (F.col("a.open") | F.col("b.open"))
+    pairs = a.join(b, (F.col("a.window") == F.col("b.window")) & alike & (F.least("a.remaining", "b.remaining") >= needed))
+    found = _aligned(pairs.select(F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b")).distinct(), texts, similarity)
+    return found.where(F.col("similarity") >= similarity)
+
+
+def _linked_components(members: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links (``a``, ``b``) that connect every group of texts, and each linked text's component."""
+    links, unsettled = _hub_links(members, texts, similarity)
+    first = connected_components(links.select("a", "b")).select(F.col("node").alias("text_key"), "component")
+    unsettled = unsettled.join(first, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
+    unsettled = staged(unsettled.select("text_key", "component", "open"), "unsettled")
+    more = _rare_window_links(unsettled, texts, similarity)
+    # The later links join whole components.
+    ends = unsettled.select("text_key", "component")
+    bridges = more.join(ends.toDF("a", "from"), "a").join(ends.toDF("b", "to"), "b").select(F.col("from").alias("a"), F.col("to").alias("b"))
+    merged = connected_components(bridges).toDF("component", "root")
+    nodes = first.union(ends).distinct().join(merged, "component", "left")
+    return links.union(more), nodes.select("text_key", F.coalesce("root", "component").alias("component"))
 
 
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, tables: int = TABLES, minima: int = MINIMA) -> DataFrame:
@@ -208,15 +259,13 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, tables: i
     spread = distinct.select("text_key", "n_windows", F.explode("sketches").alias("sketch"))
     shared = staged(spread.join(spread.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1"), "sketch"), "shared")
     weight = staged(shared.groupBy("text_key").agg(F.sum("size").alias("weight")), "weight")
-    place = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("weight"), "text_key"))
-    members = staged(shared.join(weight, "text_key").select("sketch", "text_key", "n_windows", place.alias("place")), "members")
+    members = shared.join(weight, "text_key").select("sketch", "text_key", "n_windows", "weight")
     # One copy of every text that shares a sketch: the only ones to be read again.
     carriers = distinct.join(weight, "text_key").select(id_key().alias("carrier"), "text_key")
     texts = keyed.select(id_key().alias("carrier"), "text_key", "text").join(carriers, ["carrier", "text_key"])
     texts = staged(texts.dropDuplicates(["carrier", "text_key"]), "texts")
 
-    links = _links(members, texts, similarity)
-    component = connected_components(links.select("a", "b")).withColumnRenamed("node", "text_key")
+    links, component = _linked_components(members, texts, similarity)
     degree = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count("*").alias("n_links"))
     classes = distinct.select("text_key", "doc_id").join(component, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
     named = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))

@@ -188,6 +188,28 @@ def test_near_copies_share_a_class(docs, texts):
     assert kept.count() == len(set(classes.values()))
 
 
+def test_near_copies_in_a_large_group_are_all_found(spark):
+    """Many texts share a long passage; the few that are alike as a whole are classed as a comparison of all pairs says."""
+    rng = random.Random(11)
+    passage, texts = _words(rng, 200), []
+    for i in range(60):
+        own = _words(rng, 60).split()
+        texts.append(f"{passage} {' '.join(own)}")
+        if i % 4 == 0:
+            own[rng.randrange(60)] = "edited"
+            texts.append(f"{passage} {' '.join(own)}")
+    windows = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if len(windows[a] & windows[b]) >= 0.8 * len(windows[a] | windows[b]):
+                expected = [expected[a] if c == expected[b] else c for c in expected]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(frame).collect()}
+    assert len(set(expected)) == 60
+    assert [found[i] for i in range(len(texts))] == expected
+
+
 def test_empty_tables_give_empty_results(nothing):
     for result in (
         mixture.curriculum(nothing), rule_cascade.judge(nothing), packing.pack(nothing), repeats.without_repeats(nothing), licences.scan_licences(nothing), near_copies.near_copy_classes(nothing),
