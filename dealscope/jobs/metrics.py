@@ -217,6 +217,12 @@ def sales_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
     return status.sales_hierarchy(t.opportunities, parse_director_feed(t.landing_lines).accepted)
 
 
+def management_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each opportunity's director and zone VP, with its owner's path of managers."""
+    t = load(spark, base_dir)
+    return status.management_chain(t.opportunities, t.users, parse_director_feed(t.landing_lines).accepted)
+
+
 def product_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted distinct products per hierarchy level, per opportunity."""
     return status.product_rollup(load(spark, base_dir).price_lines)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.jobs import job_output, load
 from dealscope.plans import models
+from dealscope.session import path_exists
 
 
 def price_model_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -15,6 +17,17 @@ def price_model_run(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return models.price_model(spark, t.price_lines, f"{out}/model")
 
 
+def price_line_predictions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Actual and predicted total of every price line, by the model that ``price_model_run`` saved.
+
+    Trains and saves the model first if there is none yet.
+    """
+    model_dir = f"{job_output(spark, 'price_model_run', base_dir, out_dir)}/model"
+    if not path_exists(spark, f"{model_dir}/metadata/_SUCCESS"):
+        price_model_run(spark, base_dir, out_dir)
+    return models.price_line_predictions(load(spark, base_dir).price_lines, PipelineModel.load(model_dir))
+
+
 def price_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Site totals in three price buckets of about equal size."""
     return models.price_buckets(load(spark, base_dir).price_lines)

@@ -162,10 +162,12 @@ def metric_suite_run(
     return facts
 
 
-def monthly_summary(rows: DataFrame, name: str, date: str, value: str) -> DataFrame:
-    """Rows, and smallest, mean and largest value, per name and month: small enough for a one-file report."""
+def monthly_summary(rows: DataFrame, name: str, date: str, value: str | None = None) -> DataFrame:
+    """Rows, and smallest, mean and largest value if one is named, per name and month: small enough for a one-file report."""
     month = F.date_format(date, "yyyy-MM").alias("month")
-    stats = [F.count("*").alias("rows"), F.min(value).alias("least"), F.avg(value).alias("mean"), F.max(value).alias("most")]
+    stats = [F.count("*").alias("rows")]
+    if value:
+        stats += [F.min(value).alias("least"), F.avg(value).alias("mean"), F.max(value).alias("most")]
     return rows.groupBy(name, month).agg(*stats).orderBy(name, "month")
 
 
@@ -188,7 +190,7 @@ def funnel_rows(t: Tables, entries: DataFrame | None = None, touches: DataFrame
 
 
 def marketing_funnel_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the marketing funnel table (inquiries, MQL, SAL, SQL, wins) and a one-file report."""
+    """Write the marketing funnel table (inquiries, MQL, SAL, SQL, wins) and a one-file report of monthly counts."""
     t = load(spark, base_dir)
     out = job_output(spark, "marketing_funnel_run", base_dir, out_dir)
     # Stage entries and last touches feed four of the five stages; materialise
@@ -198,7 +200,7 @@ def marketing_funnel_run(spark: SparkSession, base_dir: str, out_dir: str | None
     touches = funnel.last_touch(t.activities, t.people, t.campaigns).checkpoint()
     write_table(funnel_rows(t, entries, touches), f"{out}/funnel")
     rows = spark.read.parquet(f"{out}/funnel")
-    write_report(rows, f"{out}/report")
+    write_report(monthly_summary(rows, "event_name", "start_ts"), f"{out}/report")
     return rows
 
 

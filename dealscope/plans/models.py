@@ -164,6 +164,20 @@ def price_model(spark: SparkSession, price_lines: DataFrame, model_dir: str) ->
     return _regression_row(spark, train_stats["n"], scores)
 
 
+def price_line_predictions(price_lines: DataFrame, model: PipelineModel) -> DataFrame:
+    """Each price line's actual total beside the price model's.
+
+    Copies of a line count once.  Lines without an offer (``level4``) have no prediction, those
+    without a recurring charge no total; a missing one-time charge counts as 0.
+    """
+    total = (F.col("recurring") + F.coalesce(F.col("one_time"), F.lit(0))).cast("decimal(18,2)")
+    lines = price_lines.dropDuplicates(["product_instance"])
+    lines = lines.select("product_instance", "quote_id", "site_id", "country", "level4", total.alias("total"))
+    predicted = F.when(F.col("level4").isNotNull(), F.col("prediction"))
+    rows = model.transform(lines).withColumn("predicted", predicted)
+    return rows.select(*lines.columns, "predicted", (F.col("total").cast("double") - F.col("predicted")).alias("difference"))
+
+
 def charge_linear_regression(spark: SparkSession, price_lines: DataFrame) -> DataFrame:
     """Elastic net (reg 0.3, mix 0.8, 10 iterations) of recurring charge on product family and one-time charge."""
     rows = price_lines.where(

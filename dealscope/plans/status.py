@@ -106,6 +106,20 @@ def sales_hierarchy(opportunities: DataFrame, directors: DataFrame) -> DataFrame
     return joined.select("opp_id", "owner_id", "director_name", "zone_vp_user")
 
 
+def management_chain(opportunities: DataFrame, users: DataFrame, directors: DataFrame, levels: int = 9) -> DataFrame:
+    """Sales director, zone VP and management path of each opportunity's owner.
+
+    The path lists the owner's managers from the highest level down to level 0, joined
+    by ``_``; a missing level stays as empty text, so positions can be compared.
+    Opportunities whose owner or director is unknown are left out.
+    """
+    path = F.concat_ws("_", *[F.coalesce(F.col(f"level_{k}").cast("string"), F.lit("")) for k in reversed(range(levels))])
+    owners = users.select(F.col("user_id").alias("owner_id"), "staff_id", path.alias("chain_path"))
+    known = owners.join(directors.select("staff_id", "director_name", "zone_vp_user"), "staff_id")
+    rows = opportunities.select("opp_id", "owner_id").join(known, "owner_id")
+    return rows.select("opp_id", "owner_id", "director_name", "zone_vp_user", "chain_path")
+
+
 def product_rollup(price_lines: DataFrame) -> DataFrame:
     """Per opportunity, the sorted distinct products at each hierarchy level, joined by ``;``."""
     levels = ["level1", "level2", "level3", "level4"]

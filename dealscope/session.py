@@ -99,3 +99,9 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     # Not the session's own checkpoint folder, whose name changes at every start.
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     return f"{root.rstrip('/')}/dealscope-output/{job}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

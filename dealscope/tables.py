@@ -23,6 +23,7 @@ TABLES = (
     "activities",
     "campaigns",
     "landing_lines",
+    "users",
 )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from dealscope.jobs import models
 from dealscope.plans import models as model_plans
@@ -166,3 +168,15 @@ def test_majority_share_uses_training_class(spark):
     train = spark.createDataFrame([("a",), ("a",), ("b",)], "c string")
     test = spark.createDataFrame([("b",), ("a",), ("b",), ("b",)], "c string")
     assert model_plans._majority_share(train, test, "c") == 0.25
+
+
+def test_price_predictions_use_the_saved_model(spark, sf001, out_dir):
+    scores = models.price_model_run(spark, sf001, out_dir=out_dir).first()
+    rows = models.price_line_predictions(spark, sf001, out_dir=out_dir)
+    lines = spark.read.parquet(f"{sf001}/price_lines.parquet")
+    assert rows.count() == lines.select("product_instance").distinct().count()
+    assert rows.where("(level4 IS NULL) <> (predicted IS NULL)").count() == 0
+    assert rows.groupBy("country", "level4").agg(F.count_distinct("predicted").alias("n")).where("n > 1").count() == 0
+    error, spread = rows.where("difference IS NOT NULL").agg(F.sqrt(F.avg(F.col("difference") ** 2)), F.stddev_pop("total")).first()
+    assert error < 0.9 * spread
+    assert error == pytest.approx(scores["rmse"], rel=0.25)
