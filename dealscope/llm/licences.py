@@ -1,9 +1,9 @@
-"""Find licence notices: exact phrases, and text blocks that contain most of a known notice.
+"""Find licence notices: exact phrases, and runs of words that contain most of a known notice.
 
 The second part is a set-similarity join.  Words are ordered by how rare they are in
-the corpus.  A block holds at least a share ``t`` of a notice's ``n`` words only if it has
-one of the notice's ``n - ceil(t * n) + 1`` rarest words, so only blocks with such
-a word are compared.  Length and position bounds drop most of the rest.
+the corpus.  A run holds at least a share ``t`` of a notice's ``n`` words only if it has
+one of the notice's ``n - ceil(t * n) + 1`` rarest words, so only texts with such
+a word, and with enough of the others, are split into runs and compared.
 
 Only DataFrame functions run here: no Python on the executors.
 """
@@ -14,7 +14,7 @@ import math
 import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_, or_
+from operator import add, and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ WORD = LETTER + "+"
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 CONTAINMENT = 0.8
+RUN = 2  # length of the compared runs, in lengths of the notice: leaves room for comment marks and inserted words
 
 # Opening sentences of common licence notices, by label.
 NOTICES = {
@@ -64,32 +65,38 @@ def rank_words(docs: DataFrame, words: Iterable[str]) -> list[str]:
     return sorted(words, key=lambda w: (counts[w], w))
 
 
+def _most_shared(tokens: Column, words: list[str], length: int) -> Column:
+    """How many of ``words`` the fullest run of ``length`` tokens holds; it can be moved to begin with one of them."""
+    starts = F.array_compact(F.transform(tokens, lambda token, at: F.when(token.isin(words), at + 1)))
+    return F.array_max(F.transform(starts, lambda start: F.size(F.array_intersect(_literals(words), F.slice(tokens, start, length)))))
+
+
 def _notice_hits(text: Column, notices: Mapping[str, list[str]], ranked: list[str], containment: float) -> Column:
-    """For every line of ``text``, the notices it contains: array of (``label``, ``contained``)."""
+    """The notices that some run of words in ``text`` contains: array of (``label``, ``contained``).
+
+    ``notices`` has each notice's words in order.  A run is ``RUN`` times as long as the
+    notice, wherever its lines break.
+    """
     order = {word: n for n, word in enumerate(ranked)}
     plans = []
     for label, words in notices.items():
-        tokens = sorted(words, key=order.__getitem__)
-        needed = math.ceil(containment * len(tokens) - 1e-9)
-        plans.append((label, tokens, needed, tokens[: len(tokens) - needed + 1]))
-    rare = sorted({w for *_, prefix in plans for w in prefix})
-
-    def may_match(part: Column) -> Column:
-        return reduce(or_, (part.contains(w) for w in rare))
-
-    def compare(line: Column) -> Column:
-        tokens = F.array_distinct(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))
+        distinct = sorted(set(words), key=order.__getitem__)
+        needed = math.ceil(containment * len(distinct) - 1e-9)
+        prefix = distinct[: len(distinct) - needed + 1]
+        # Substrings find every whole word and some more, so no notice is lost here.
+        held = reduce(add, (text.contains(w).cast("int") for w in distinct))
+        may_match = reduce(or_, (text.contains(w) for w in prefix)) & (held >= needed)
+        plans.append((label, distinct, needed, RUN * len(words), may_match))
+
+    def compare(tokens: Column) -> Column:
         hits = []
-        for label, theirs, needed, prefix in plans:
-            # The rarest shared word's place bounds how many words can still be shared.
-            first = F.array_position(_literals(theirs), F.element_at(F.array_intersect(_literals(prefix), tokens), 1))
-            shared = F.size(F.array_intersect(_literals(theirs), tokens))
-            possible = (F.size(tokens) >= needed) & F.arrays_overlap(_literals(prefix), tokens) & (F.lit(len(theirs) + 1) - first >= needed)
-            hits.append(F.when(possible & (shared >= needed), F.struct(F.lit(label).alias("label"), (shared / len(theirs)).alias("contained"))))
+        for label, theirs, needed, length, may_match in plans:
+            most = F.when(may_match, _most_shared(tokens, theirs, length))
+            hits.append(F.when(most >= needed, F.struct(F.lit(label).alias("label"), (most / len(theirs)).alias("contained"))))
         return F.array_compact(F.array(*hits))
 
-    lines = F.filter(F.split(text, "\n"), may_match)
-    return F.when(may_match(text), F.flatten(F.transform(lines, compare)))
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    return F.when(reduce(or_, (p[-1] for p in plans)), F.flatten(F.transform(F.array(words), compare)))
 
 
 def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
@@ -99,12 +106,12 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     struct, so no column name can clash), ``n_words``, ``n_base`` (places where a phrase
     stands), ``first_word`` and ``last_word`` (smallest and largest start of a phrase,
     counted in words from 0; else null), ``base_labels`` (of the phrases), ``labels`` (also of
-    ``notices`` of which one line holds at least ``containment`` of the distinct words), both
+    ``notices`` of which one run of words holds at least ``containment`` of the distinct words), both
     sorted arrays, and ``score``: 1 with a phrase, else the largest share of a notice found, else 0.
 
     Null texts count as empty.  Letters compare without case.
     """
-    own_words = {label: sorted(set(re.findall(r"[0-9a-z]+", notice.lower()))) for label, notice in notices.items()}
+    own_words = {label: re.findall(r"[0-9a-z]+", notice.lower()) for label, notice in notices.items()}
     ranked = rank_words(docs, (w for words in own_words.values() for w in words))
     phrase = _any_of(phrases)
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.lower(F.coalesce(docs["text"], F.lit(""))).alias("text"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -176,6 +177,19 @@ def test_licence_phrases_and_notices(spark):
     assert all((r.n_base, r.first_word, r.labels, r.score) == (0, None, [], 0.0) for r in rows[2:])
 
 
+def test_wrapped_licence_notices_are_found(spark):
+    """Made-up source headers: notices wrapped at 40 and 72 columns behind comment marks, and their words far apart."""
+    rows = []
+    for label, notice in licences.NOTICES.items():
+        for width, mark in ((72, " * "), (40, "dnl ")):
+            rows.append((label, "/*\n" + "\n".join(mark + line for line in textwrap.wrap(notice, width)) + "\n*/\nint main() {}"))
+        rows.append((None, f" {'other ' * 30}\n".join(notice.replace("License", "").split())))
+    found = licences.scan_licences(spark.createDataFrame(rows, "label string, text string"), phrases={"no such phrase": "none"}).select("row.label", "labels", "score").collect()
+    assert len(found) == len(rows)
+    for r in found:
+        assert (r.labels, r.score) == (([r.label], 1.0) if r.label else ([], 0.0))
+
+
 def test_near_copies_share_a_class(docs, texts):
     found = near_copies.near_copy_classes(docs).collect()
     assert len(found) == len(texts)
