@@ -25,7 +25,6 @@ PASSAGE_BYTES = 400
 SPREAD = 255
 GRAM = 16  # bytes that decide a position's hash
 CROWD = 20_000  # different surroundings of one core that one task compares at once
-SLICES = 16
 
 _RUNS = "row_tag long, text_tag long, first long, n_windows long, lead long, core long, surround long"
 _SPANS = "row_tag long, text_tag long, first long, last long"
@@ -91,8 +90,15 @@ def _run_batches(length: int):
     return run
 
 
+def _window_keys(around: bytes, lead: int, core: int, length: int) -> np.ndarray:
+    """Hashes of all windows around an anchor, each with its distance to the anchor and the core."""
+    windows = SpanHasher(np.frombuffer(around, np.uint8)).windows(length)
+    gap = (lead - np.arange(len(windows))).astype(np.uint64)
+    return mix(windows + mix(gap ^ np.array([core]).view(np.uint64))).view(np.int64)
+
+
 def _cut_batches(length: int):
-    """The bytes around each requested anchor, with the suffix's leading bytes."""
+    """The bytes around each requested anchor, with the suffix's leading bytes; for a crowded core the windows' hashes instead."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,19 +109,20 @@ def _cut_batches(length: int):
                 text = (texts[i].as_py() or "").encode()
                 for w in wanted:
                     around = text[w["first"] : w["first"] + w["n_windows"] - 1 + length]
-                    out.append((w["core"], w["slice"], w["slices"], around[w["lead"] : w["lead"] + GRAM], row_tags[i], text_tags[i], w["first"], w["n_windows"], w["lead"], around))
+                    keys = _window_keys(around, w["lead"], w["core"], length) if w["crowded"] else None
+                    out.append((w["core"], around[w["lead"] : w["lead"] + GRAM], row_tags[i], text_tags[i], w["first"], w["n_windows"], w["lead"], None if w["crowded"] else around, keys))
             columns = list(zip(*out, strict=True)) if out else [[]] * len(_CUT)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _CUT.values(), strict=True)], names=list(_CUT))
 
     return run
 
 
-_CUT = {"core": pa.int64(), "slice": pa.int32(), "slices": pa.int32(), "leading": pa.binary(), "row_tag": pa.int64(), "text_tag": pa.int64(), "first": pa.int64(), "n_windows": pa.int64(), "lead": pa.int64(), "around": pa.binary()}
+_CUT = {"core": pa.int64(), "leading": pa.binary(), "row_tag": pa.int64(), "text_tag": pa.int64(), "first": pa.int64(), "n_windows": pa.int64(), "lead": pa.int64(), "around": pa.binary(), "keys": pa.list_(pa.int64())}
 
 
 def _repeated_windows(table: pa.Table, length: int) -> pa.RecordBatch:
     """Spans covered by windows that occur twice or more among suffixes with equal cores."""
-    column = {name: np.asarray(table.column(name)) for name in ("core", "slice", "slices", "row_tag", "text_tag", "first", "n_windows", "lead")}
+    column = {name: np.asarray(table.column(name)) for name in ("core", "row_tag", "text_tag", "first", "n_windows", "lead")}
     spans: list[np.ndarray] = []
     keys: list[np.ndarray] = []
     for first_row, data, offsets in text_blocks(table.column("around"), 1 << 20):
@@ -124,8 +131,6 @@ def _repeated_windows(table: pa.Table, length: int) -> pa.RecordBatch:
         owner = np.repeat(np.arange(len(windows)), windows)
         step = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
         gap = column["lead"][rows][owner] - step  # distance from the window's start to its anchor
-        mine = gap % column["slices"][rows][owner] == column["slice"][rows][owner]
-        owner, step, gap = owner[mine], step[mine], gap[mine]
         start = offsets[owner] + step
         value = SpanHasher(data)(start, start + length)
         keys.append(mix(value + mix(gap.astype(np.uint64) ^ column["core"][rows][owner].view(np.uint64))))
@@ -156,8 +161,8 @@ def _bucket_batches(length: int):
             if size < 8 << 20:
                 continue
             table = pa.Table.from_batches(held).combine_chunks()
-            core, part = np.asarray(table.column("core")), np.asarray(table.column("slice"))
-            changes = np.flatnonzero((core[1:] != core[:-1]) | (part[1:] != part[:-1]))
+            core = np.asarray(table.column("core"))
+            changes = np.flatnonzero(core[1:] != core[:-1])
             if len(changes):
                 whole = int(changes[-1]) + 1
                 yield _repeated_windows(table.slice(0, whole), length)
@@ -169,6 +174,19 @@ def _bucket_batches(length: int):
     return run
 
 
+def _crowded_spans(cut: DataFrame, length: int) -> DataFrame:
+    """Spans of windows that occur twice or more, counted by hash, so that no task needs all surroundings of a core.
+
+    All windows around one anchor overlap, so the first and the last repeated one bound the span.
+    """
+    counts = cut.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
+    # Written first: a join with a plain table can split a key that very many texts share.
+    repeated = staged(counts.where("n > 1").select("key"), "windows")
+    steps = cut.select("row_tag", "text_tag", "first", F.posexplode("keys").alias("step", "key")).join(repeated, "key")
+    ends = steps.groupBy("row_tag", "text_tag", "first").agg(F.min("step").alias("low"), F.max("step").alias("high"))
+    return ends.select("row_tag", "text_tag", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high") + length).alias("last"))
+
+
 def _tagged(docs: DataFrame) -> DataFrame:
     """Names a row by its id and its text; rows that repeat both are alike and may share the name."""
     tags = [F.xxhash64(F.coalesce(docs[c].cast("string"), F.lit(""))) for c in ("doc_id", "text")]
@@ -184,9 +202,9 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     Anchors whose whole surroundings occur again need no comparison: all their
     windows repeat.  Only surroundings that differ around an equal core are cut
     from the texts, range-partitioned by the suffix's leading bytes at sampled
-    splitters, sorted and compared; equal cores never straddle a boundary.  A
-    core with very many different surroundings is spread over several tasks
-    by the window's distance from the anchor, which equal windows share.
+    splitters, sorted and compared; equal cores never straddle a boundary.  The
+    windows of a core with very many different surroundings are counted by hash
+    instead, spread over all tasks.
     """
     tagged = _tagged(docs).select("row_tag", "text_tag", "row.text")
     runs = staged(tagged.mapInArrow(_run_batches(length), _RUNS), "anchors")
@@ -200,14 +218,14 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
 
     differing = around.where("mixed")
     crowd = differing.groupBy("core").agg(F.count("*").alias("crowd"))
-    slices = F.when(F.col("crowd") > CROWD, SLICES).otherwise(1)
-    wanted = differing.join(crowd, "core").withColumn("slices", slices).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    wanted = wanted.groupBy("place.row_tag", "place.text_tag").agg(F.collect_list(F.struct("core", "slice", "slices", "place.first", "place.n_windows", "place.lead")).alias("wanted"))
+    wanted = differing.join(crowd, "core").withColumn("crowded", F.col("crowd") > CROWD)
+    wanted = wanted.groupBy("place.row_tag", "place.text_tag").agg(F.collect_list(F.struct("core", "crowded", "place.first", "place.n_windows", "place.lead")).alias("wanted"))
     texts = tagged.join(wanted, ["row_tag", "text_tag"])
-    cut = texts.mapInArrow(_cut_batches(length), "core long, slice int, slices int, leading binary, row_tag long, text_tag long, first long, n_windows long, lead long, around binary")
-    bucket = cut.repartitionByRange("leading", "core", "slice").sortWithinPartitions("leading", "core", "slice")
+    schema = "core long, leading binary, row_tag long, text_tag long, first long, n_windows long, lead long, around binary, keys array<long>"
+    cut = staged(texts.mapInArrow(_cut_batches(length), schema), "cut")
+    bucket = cut.where("keys is null").drop("keys").repartitionByRange("leading", "core").sortWithinPartitions("leading", "core")
     compared = staged(bucket.mapInArrow(_bucket_batches(length), _SPANS), "compared")
-    spans = whole.union(compared).distinct()
+    spans = whole.union(compared).union(_crowded_spans(cut.where("keys is not null"), length)).distinct()
     return spans.groupBy("row_tag", "text_tag").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 

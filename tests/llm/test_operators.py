@@ -169,6 +169,24 @@ def test_repeats_match_a_plain_search(docs, texts):
     assert sorted(found) == sorted(expected)
 
 
+def test_no_task_holds_a_crowded_core(docs, monkeypatch):
+    def removed():
+        return sorted((bytes(r.kept), r.n_removed, r.n_spans) for r in repeats.without_repeats(docs).collect())
+
+    def nothing_arrives(length):
+        def run(batches):
+            for batch in batches:
+                if batch.num_rows:
+                    raise ValueError("one task got the surroundings of a crowded core")
+                yield from ()
+
+        return run
+
+    expected = removed()
+    monkeypatch.setattr(repeats, "CROWD", 1)
+    monkeypatch.setattr(repeats, "_bucket_batches", nothing_arrives)
+    assert removed() == expected
+
 def test_licence_phrases_and_notices(spark):
     texts = ["Under the MIT\nLicense. Or the Apache-License!", f"intro\n{licences.NOTICES['bsd'].upper()}", "summit license", None, ""]
     rows = licences.scan_licences(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "labels long, text string")).orderBy("row.labels").collect()
