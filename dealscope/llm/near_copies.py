@@ -10,7 +10,8 @@ decides.
 Every text is first aligned with the hub of each of its groups, which settles
 groups of copies with one comparison per copy.  Texts that a hub leaves open are
 looked up by their rarest windows: two texts that are alike enough must share one
-of these, so no pair is missed however large the group is.
+of these, so no pair is missed however large the group is.  Short texts have too
+few windows for sketches to meet reliably; they are all looked up this way.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ WINDOW_WORDS = 5
 SIMILARITY = 0.8
 TABLES = 20  # sketches per text
 MINIMA = 5  # windows per sketch
+SHORT = 5  # texts of up to this many times the windows of a sketch are compared without sketches
 SLOTS = 1 << 21  # counters that window frequencies are hashed to; bounds the table that tasks receive
 
 
@@ -225,9 +227,13 @@ def _rare_window_links(unsettled: DataFrame, texts: DataFrame, similarity: float
     return found.where(F.col("similarity") >= similarity)
 
 
-def _linked_components(members: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Links (``a``, ``b``) that connect every group of texts, and each linked text's component."""
+def _linked_components(members: DataFrame, short: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links (``a``, ``b``) that connect every group of texts, and each linked text's component.
+
+    The texts of ``short`` (``text_key``) are looked up by their rarest windows in any case.
+    """
     links, unsettled = _hub_links(members, texts, similarity)
+    unsettled = unsettled.union(short.select("text_key", F.lit(True))).groupBy("text_key").agg(F.max("open").alias("open"))
     first = connected_components(links.select("a", "b")).select(F.col("node").alias("text_key"), "component")
     unsettled = unsettled.join(first, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
     unsettled = staged(unsettled.select("text_key", "component", "open"), "unsettled")
@@ -260,12 +266,15 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, tables: i
     shared = staged(spread.join(spread.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1"), "sketch"), "shared")
     weight = staged(shared.groupBy("text_key").agg(F.sum("size").alias("weight")), "weight")
     members = shared.join(weight, "text_key").select("sketch", "text_key", "n_windows", "weight")
-    # One copy of every text that shares a sketch: the only ones to be read again.
-    carriers = distinct.join(weight, "text_key").select(id_key().alias("carrier"), "text_key")
+    # With so few windows, texts that are alike enough can fail to share any sketch.
+    short = distinct.where(F.col("n_windows").between(1, SHORT * minima)).select("text_key")
+    # One copy of every text that is short or shares a sketch: the only ones to be read again.
+    compared = weight.select("text_key").union(short).distinct()
+    carriers = distinct.join(compared, "text_key").select(id_key().alias("carrier"), "text_key")
     texts = keyed.select(id_key().alias("carrier"), "text_key", "text").join(carriers, ["carrier", "text_key"])
     texts = staged(texts.dropDuplicates(["carrier", "text_key"]), "texts")
 
-    links, component = _linked_components(members, texts, similarity)
+    links, component = _linked_components(members, short, texts, similarity)
     degree = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count("*").alias("n_links"))
     classes = distinct.select("text_key", "doc_id").join(component, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
     named = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))

@@ -220,6 +220,15 @@ def test_near_copies_share_a_class(docs, texts):
     assert kept.count() == len(set(classes.values()))
 
 
+def test_short_near_copies_are_found(spark):
+    """A text of 8 to 14 words and the same text with one word more are at least 0.8 alike."""
+    rng, rows = random.Random(5), []
+    for i in range(70):
+        text = _words(rng, 8 + i % 7)
+        rows += [(2 * i, text), (2 * i + 1, f"{text} more")]
+    found = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(140)}
+
 def test_near_copies_in_a_large_group_are_all_found(spark):
     """Many texts share a long passage; the few that are alike as a whole are classed as a comparison of all pairs says."""
     rng = random.Random(11)
