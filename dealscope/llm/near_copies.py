@@ -252,7 +252,8 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, tables: i
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     one row per input row: ``doc_id``, ``text_key`` (digest of the text),
     ``class_id`` (the smallest ``doc_id`` among the texts linked to it, directly
-    or through others) and ``n_links`` (links found to other texts).
+    or through others), ``n_links`` (links found to other texts) and ``component``
+    (a text key that names the class even where unrelated texts carry the same id).
 
     Exact copies, repeated rows included, share a text key and so a class;
     they are joined before any comparison.  Null and empty texts count as the
@@ -278,8 +279,8 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, tables: i
     degree = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count("*").alias("n_links"))
     classes = distinct.select("text_key", "doc_id").join(component, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
     named = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    known = classes.join(named, "component").join(degree, "text_key", "left").select("text_key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return rows.select("doc_id", "text_key").join(known, "text_key").select("doc_id", "text_key", "class_id", "n_links")
+    known = classes.join(named, "component").join(degree, "text_key", "left").select("text_key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component")
+    return rows.select("doc_id", "text_key").join(known, "text_key").select("doc_id", "text_key", "class_id", "n_links", "component")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
@@ -289,9 +290,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     other); of rows that repeat its id and text exactly, one stays.
     """
     marks = near_copy_classes(docs)
-    # Classes without any id are told apart by their text.
-    group = F.when(F.isnull("class_id"), F.col("text_key"))
-    keeper = marks.groupBy("class_id", group.alias("own")).agg(F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_key")).alias("keeper"))
+    keeper = marks.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_key")).alias("keeper"))
     keeper = keeper.select(id_key("keeper.doc_id").alias("id_key"), F.col("keeper.text_key").alias("text_key"))
     rows = docs.select(id_key().alias("id_key"), text_key().alias("text_key"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
     copy = F.row_number().over(Window.partitionBy("id_key", "text_key").orderBy("id_key"))

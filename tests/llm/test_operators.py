@@ -229,6 +229,13 @@ def test_short_near_copies_are_found(spark):
     found = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(140)}
 
+def test_classes_with_the_same_smallest_id_stay_apart(spark):
+    rng = random.Random(6)
+    a, b = _words(rng, 60), _words(rng, 60)
+    rows = [(1, a), (2, f"{a} more"), (1, b), (3, f"{b} more")]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, a), (1, b)])
+
 def test_near_copies_in_a_large_group_are_all_found(spark):
     """Many texts share a long passage; the few that are alike as a whole are classed as a comparison of all pairs says."""
     rng = random.Random(11)
