@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Tokenise and pack into training sequences."""
-    return packing.pack(docs)
+    """Tokenise and pack into training sequences, numbered in training order."""
+    return packing.pack(docs, in_order=True)
 
 
 STAGES = [

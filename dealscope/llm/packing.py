@@ -2,8 +2,9 @@
 
 First-fit decreasing: pieces go, longest first, into the first sequence with
 room.  A tournament tree over the free room of the sequences finds that one in
-logarithmic time.  Documents are dealt at random into groups that are packed
-independently, so nothing needs to see the whole corpus.
+logarithmic time.  Documents are dealt into groups that are packed
+independently, so nothing needs to see the whole corpus: at random, or as
+consecutive stretches where their order matters.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealscope.llm.staging import partitions
 
@@ -100,7 +102,7 @@ def _pack_batches(ranks: dict[bytes, int], capacity: int, group_tokens: int, end
     return run
 
 
-def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_TOKENS, group_tokens: int = GROUP_TOKENS, end_token: int = END_TOKEN) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_TOKENS, group_tokens: int = GROUP_TOKENS, end_token: int = END_TOKEN, in_order: bool = False) -> DataFrame:
     """Pieces of all documents, placed in sequences of at most ``capacity`` tokens.
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row
@@ -112,6 +114,17 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQU
     than a sequence is cut into full sequences and a rest.  Rows are dealt
     round-robin, so repeated ids and large groups of copies spread evenly.  The
     vocabulary is read once by the caller (about 1 MB) and travels with the job.
+
+    With ``in_order``, rows are taken as they were written: each group is a stretch of
+    consecutive rows, and sequences are numbered along them.  ``docs`` must then be
+    a table as read from its files, whose names sort in the order of their rows.
     """
-    dealt = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").repartition(partitions(docs.sparkSession))
+    columns, width = [docs["doc_id"].cast("long").alias("doc_id"), docs["text"]], partitions(docs.sparkSession)
+    if in_order:
+        # Spark reads large files first and several in one task, so the row's place is taken from its file.
+        place = {"file": F.substring_index(F.input_file_name(), "/", -1), "block": F.input_file_block_start(), "line": F.monotonically_increasing_id()}
+        placed = docs.select(*columns, *[value.alias(name) for name, value in place.items()])
+        dealt = placed.repartitionByRange(width, *place).sortWithinPartitions(*place).select("doc_id", "text")
+    else:
+        dealt = docs.select(*columns).repartition(width)
     return dealt.mapInArrow(_pack_batches(read_ranks(tokenizer_dir), capacity, group_tokens, end_token), _PIECES)

@@ -126,6 +126,18 @@ def test_packing_loses_no_token(docs, texts):
         assert at <= packing.SEQUENCE_TOKENS
 
 
+def test_packed_sequences_keep_the_training_order(spark, tmp_path):
+    """Later files are larger, so they are read first."""
+    rng = random.Random(8)
+    rows = spark.createDataFrame([(i, _words(rng, 5 + i // 4)) for i in range(800)], "doc_id long, text string")
+    rows.repartitionByRange(12, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
+    pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    stretches = {}
+    for p in pieces:
+        stretches.setdefault(p.sequence_id >> 40, set()).add(p.doc_id)
+    assert len(stretches) > 4
+    assert [i for _, ids in sorted(stretches.items()) for i in sorted(ids)] == list(range(800))
+
 def test_quality_network_learns_marks():
     rng = random.Random(1)
     clean = [_words(rng, rng.randint(5, 150)) for _ in range(300)]
