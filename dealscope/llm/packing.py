@@ -10,6 +10,7 @@ consecutive stretches where their order matters.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 
@@ -25,6 +26,7 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 GROUP_TOKENS = 2_000_000  # documents are packed together until they hold this many tokens
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 # How the byte-pair vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -60,6 +62,13 @@ def read_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines)}
 
 
+def read_added_tokens(tokenizer_dir: str | None = None) -> dict[str, int]:
+    """Strings that are one token wherever a text holds them, such as an end mark, from the same folder."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -79,17 +88,17 @@ def _packed(group: list[tuple[int | None, np.ndarray]], capacity: int, first_seq
     return pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]), first_sequence + used
 
 
-def _pack_batches(ranks: dict[bytes, int], capacity: int, group_tokens: int, end_token: int):
+def _pack_batches(ranks: dict[bytes, int], added: dict[str, int], capacity: int, group_tokens: int, end_token: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
         sequence = TaskContext.get().partitionId() << 40
         group: list[tuple[int | None, np.ndarray]] = []
         held = 0
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 group.append((doc, np.append(ids, end_token).astype("<u4")))
                 held += len(ids) + 1
                 if held >= group_tokens:
@@ -127,4 +136,4 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQU
         dealt = placed.repartitionByRange(width, *place).sortWithinPartitions(*place).select("doc_id", "text")
     else:
         dealt = docs.select(*columns).repartition(width)
-    return dealt.mapInArrow(_pack_batches(read_ranks(tokenizer_dir), capacity, group_tokens, end_token), _PIECES)
+    return dealt.mapInArrow(_pack_batches(read_ranks(tokenizer_dir), read_added_tokens(tokenizer_dir), capacity, group_tokens, end_token), _PIECES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import textwrap
@@ -138,6 +139,15 @@ def test_packed_sequences_keep_the_training_order(spark, tmp_path):
     assert len(stretches) > 4
     assert [i for _, ids in sorted(stretches.items()) for i in sorted(ids)] == list(range(800))
 
+def test_added_tokens_in_texts_match_the_tokenizer_file(spark):
+    """The end marks in these texts are made up for the test."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    texts = ["see <|endoftext|> here", "<|endoftext|><|endoftext|>\n\n x", "a  <|endoftext|>  b", "no <|endoftext |> mark"]
+    for p in packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        assert np.frombuffer(p.ids, "<u4").tolist() == [*tokenizer.encode(texts[p.doc_id], add_special_tokens=False).ids, packing.END_TOKEN]
+
 def test_quality_network_learns_marks():
     rng = random.Random(1)
     clean = [_words(rng, rng.randint(5, 150)) for _ in range(300)]
