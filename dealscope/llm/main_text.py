@@ -30,10 +30,13 @@ EPOCHS = 12
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr canvas object".split())
+# Formulas stand inside sentences.
+INLINE |= frozenset("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics annotation".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Their content is never page text.
-HIDDEN = frozenset("script style noscript template svg iframe textarea title object math canvas".split())
+HIDDEN = frozenset("script style noscript template svg iframe textarea title".split())
+FOREIGN = frozenset(("svg", "math"))  # unlike other tags, these can close themselves
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table div section article aside nav header footer main form body blockquote td th li".split())
 
@@ -82,6 +85,8 @@ def blocks_of(page: str) -> list[Block]:
             places = [i for i, (name, _) in enumerate(stack) if name == tag]
             if places:
                 del stack[places[-1] :]
+        elif tag in FOREIGN and match[3].endswith("/"):
+            continue
         elif tag in HIDDEN:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)

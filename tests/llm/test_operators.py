@@ -91,6 +91,13 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert found[2] == found[3] == ""
 
 
+def test_text_after_and_inside_embedded_elements_is_read():
+    page = (
+        '<article><p>One <svg width="1"/>two.</p><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> be <math/>given.</p>'
+        "<p><canvas>A chart.</canvas></p><object><p>A film.</p></object><svg><path/></svg><p>Last.</p></article>"
+    )
+    assert [b.text for b in main_text.blocks_of(page)] == ["One", "two.", "Let x=1 be given.", "A chart.", "A film.", "Last."]
+
 def test_labeller_is_right_on_unseen_pages():
     net, features = main_text.train(), main_text.Features()
     pages = main_text.template_pages(100, seed=77)
