@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import licences, main_text, mixture, near_copies, neighbours, packing, quality_model, repeats, rule_cascade, url_rules
+from dealscope.llm import (
+    collocations,
+    contamination,
+    licences,
+    main_text,
+    mixture,
+    near_copies,
+    neighbours,
+    packing,
+    quality_model,
+    repeats,
+    resampling,
+    rule_cascade,
+    url_rules,
+)
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -74,3 +88,27 @@ def licence_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of near-duplicates of every document, and its links to other texts."""
     return near_copies.near_copy_classes(_read(spark, base_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def top_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of every language."""
+    return collocations.collocations(_read(spark, base_dir, "documents"), top=2000)
+
+
+def benchmark_like_draw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the place of those that are drawn."""
+    return resampling.resample(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that stand in a benchmark passage, with a digest of the items found."""
+    found = contamination.find_passages(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"))
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
