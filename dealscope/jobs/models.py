@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealscope.jobs import job_output, load
 from dealscope.plans import models
 from dealscope.session import path_exists
+from dealscope.sources.readers import labeled_points
+from dealscope.sources.sinks import write_report, write_table
 
 
 def price_model_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,3 +88,43 @@ def price_bucket_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_forest_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random-forest regression of a line's total."""
     return models.price_forest_regression(spark, load(spark, base_dir).price_lines)
+
+
+SIGNING_SCHEMA = "opp_id bigint, line string, label int, held_out boolean, probability double, predicted int"
+
+
+def signing_prediction_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write opportunities' quoting activity as labelled text lines, learn from them which reach a signed contract, and score all.
+
+    The lines lie in one folder per side of the split; the model learns from those read back.
+    """
+    out = job_output(spark, "signing_prediction_run", base_dir, out_dir)
+    lines = models.signing_lines(load(spark, base_dir).milestones)
+    write_table(lines.withColumn("held_out", models.in_test(["opp_id"], 0.3)), f"{out}/opportunities")
+    rows = spark.read.parquet(f"{out}/opportunities")
+    rows.select("held_out", "line").write.mode("overwrite").partitionBy("held_out").text(f"{out}/lines")
+    if rows.where("not held_out").isEmpty():  # nothing to learn from
+        return spark.createDataFrame([], SIGNING_SCHEMA)
+    model = models.signing_model(labeled_points(spark.read.text(f"{out}/lines/held_out=false")))
+    model.write().overwrite().save(f"{out}/model")
+    points = labeled_points(rows, "line", keep=["opp_id", "line", "held_out"])
+    write_table(models.signing_predictions(points, model), f"{out}/predictions")
+    return spark.read.schema(SIGNING_SCHEMA).parquet(f"{out}/predictions")
+
+
+def item_price_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict the price of every rated item; model and held-out errors are written beside the predictions.
+
+    Without any priced item to learn from, prices stay null.
+    """
+    out = job_output(spark, "item_price_run", base_dir, out_dir)
+    write_table(models.rated(load(spark, base_dir).rated_items), f"{out}/items")
+    items = spark.read.parquet(f"{out}/items")
+    if items.where("not held_out").isEmpty():
+        return items.withColumn("predicted", F.lit(None).cast("double"))
+    model = models.item_price_model(items)
+    model.write().overwrite().save(f"{out}/model")
+    write_table(models.item_price_predictions(items, model), f"{out}/predictions")
+    predictions = spark.read.parquet(f"{out}/predictions")
+    write_report(models.item_price_errors(predictions), f"{out}/errors")
+    return predictions

@@ -2,9 +2,9 @@
 
 Every model is trained on a seeded random split and scored on the held-out
 rows; the scores come back as one small row of metrics.  Training sets are
-persisted for the iterative solvers and released afterwards; tree
-ensembles checkpoint their state every few iterations into the session's
-checkpoint folder, so a lost executor costs a few iterations, not the fit.
+written to the session's checkpoint folder for the iterative solvers; tree
+ensembles checkpoint their state there every few iterations, so a lost
+executor costs a few iterations, not the fit.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
+    GBTClassificationModel,
     GBTClassifier,
     LinearSVC,
     LinearSVCModel,
@@ -33,10 +34,11 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.operators.latest import earliest_per_key
+from dealscope.plans.cycle_times import CONTRACT_SIGNED, milestone_code
 from dealscope.plans.pricing import site_price_totals
 from dealscope.session import checkpoint_root
 
@@ -48,7 +50,6 @@ NULL_CATEGORY = "(none)"
 HASHED_SLOTS = 1000
 # Resolution of the key-hash train/test split.
 SPLIT_BUCKETS = 1_000_000
-# Target training rows per partition for iterative solvers, and for forests (more work per row).
 
 REGRESSION_SCHEMA = "n_train bigint, n_test bigint, rmse double, r2 double, baseline_rmse double"
 
@@ -58,6 +59,12 @@ def _ensure_checkpoints(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
+def in_test(keys: list[str], test_share: float, seed: int = SEED) -> Column:
+    """Whether a row belongs to the held-out side: decided by a seeded hash of its key."""
+    bucket = F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(SPLIT_BUCKETS))
+    return bucket < F.lit(int(test_share * SPLIT_BUCKETS))
+
+
 def split(rows: DataFrame, test_share: float, keys: list[str], seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """Seeded train / test split decided by a hash of each row's key columns.
 
@@ -66,12 +73,13 @@ def split(rows: DataFrame, test_share: float, keys: list[str], seed: int = SEED)
     a different adaptive plan) gives the same split and every row lands on
     exactly one side.  The key columns are dropped from both sides.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)), F.lit(SPLIT_BUCKETS))
-    flagged = rows.withColumn("_test", bucket < F.lit(int(test_share * SPLIT_BUCKETS)))
+    flagged = rows.withColumn("_test", in_test(keys, test_share, seed))
     train = flagged.where(~F.col("_test")).drop("_test", *keys)
     test = flagged.where(F.col("_test")).drop("_test", *keys)
-    # Spark sizes the kept partitions by bytes: few for a small set, many for a large one.
-    return train.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK), test
+    # Written partitions are sized by bytes (a cached set would keep the shuffle's width), and
+    # solvers start one task for each at every iteration.
+    checkpoint_root(rows.sparkSession)
+    return train.hint("rebalance").checkpoint(), test
 
 
 def regression_scores(scored: DataFrame, train: DataFrame, label: str = "label") -> dict:
@@ -154,7 +162,6 @@ def price_model(spark: SparkSession, price_lines: DataFrame, model_dir: str) ->
     if agg["changed"]:
         raise RuntimeError("reloaded price model does not reproduce the held-out predictions")
     grouped.unpersist()
-    train.unpersist()
     scores = {
         "n_test": agg["n"],
         "rmse": (agg["sse"] / agg["n"]) ** 0.5,
@@ -237,7 +244,6 @@ def product_text_regression(spark: SparkSession, price_lines: DataFrame) -> Data
     n_train = train.count()
     model = LinearRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0).fit(train)
     scores = regression_scores(model.transform(test), train)
-    train.unpersist()
     return _regression_row(spark, n_train, scores)
 
 
@@ -283,7 +289,6 @@ def won_svm(spark: SparkSession, opportunities: DataFrame, model_dir: str) -> Da
     scored = reloaded.transform(features.transform(test))
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(scored)
     n_test = test.count()
-    train.unpersist()
     return spark.createDataFrame([(n_train, n_test, float(auc))], "n_train bigint, n_test bigint, auc double")
 
 
@@ -321,7 +326,6 @@ def won_svm_l1(spark: SparkSession, opportunities: DataFrame) -> DataFrame:
     auc = BinaryClassificationEvaluator(rawPredictionCol="raw", metricName="areaUnderROC").evaluate(scored)
     n_test = test.count()
     points.unpersist()
-    train.unpersist()
     return spark.createDataFrame([(n_train, n_test, float(auc))], "n_train bigint, n_test bigint, auc double")
 
 
@@ -353,7 +357,6 @@ def product_family_classifier(spark: SparkSession, price_lines: DataFrame, model
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
     majority = _majority_share(train, test, "level1")
     n_test = test.count()
-    train.unpersist()
     return spark.createDataFrame(
         [(n_train, n_test, float(accuracy), float(majority))], "n_train bigint, n_test bigint, accuracy double, majority double"
     )
@@ -397,7 +400,6 @@ def won_gbt_classifier(spark: SparkSession, opportunities: DataFrame) -> DataFra
         F.avg(F.when((F.col("probability_won") > 0.5).cast("double") == F.col("label"), 1.0).otherwise(0.0))
     ).first()[0]
     n_test = test.count()
-    train.unpersist()
     return spark.createDataFrame(
         [(n_train, n_test, float(auc), float(accuracy))], "n_train bigint, n_test bigint, auc double, accuracy double"
     )
@@ -440,7 +442,6 @@ def charge_gbt_regression(spark: SparkSession, price_lines: DataFrame) -> DataFr
     n_train = train.count()
     model = pipeline.fit(prepare(train))
     scores = regression_scores(model.transform(prepare(test)), train)
-    train.unpersist()
     return _regression_row(spark, n_train, scores)
 
 
@@ -483,7 +484,6 @@ def price_bucket_forest(spark: SparkSession, price_lines: DataFrame) -> DataFram
     accuracy = MulticlassClassificationEvaluator(labelCol="bucket", metricName="accuracy").evaluate(scored)
     majority = _majority_share(train, test, "bucket")
     n_test = test.count()
-    train.unpersist()
     return spark.createDataFrame(
         [(n_train, n_test, float(accuracy), float(majority))], "n_train bigint, n_test bigint, accuracy double, majority double"
     )
@@ -500,5 +500,83 @@ def price_forest_regression(spark: SparkSession, price_lines: DataFrame) -> Data
     n_train = train.count()
     model = pipeline.fit(train)
     scores = regression_scores(model.transform(test), train, label="total")
-    train.unpersist()
     return _regression_row(spark, n_train, scores)
+
+
+def signing_lines(milestones: DataFrame) -> DataFrame:
+    """Each opportunity's quoting activity as a text line ``label,quotes,versions,linked``.
+
+    The label is 1 if the opportunity has a signed contract.  Rows are counted per quote version,
+    then per quote, then per opportunity, so an opportunity with a large share of
+    all rows is spread over its quotes first.
+    """
+    rows = milestones.where(F.col("opp_id").isNotNull())
+    signed = F.coalesce(milestone_code() == CONTRACT_SIGNED, F.lit(False)).cast("int")
+    linked = F.coalesce(F.col("quote_type") == "Linked Quote", F.lit(False)).cast("int")
+    versions = rows.groupBy("opp_id", "quote_id", "quote_version").agg(F.max(signed).alias("signed"), F.max(linked).alias("linked"))
+    quotes = versions.groupBy("opp_id", "quote_id").agg(F.count("*").alias("versions"), F.max("signed").alias("signed"), F.max("linked").alias("linked"))
+    label = F.max("signed").alias("label")
+    activity = quotes.groupBy("opp_id").agg(label, F.count("*").alias("quotes"), F.sum("versions").alias("versions"), F.sum("linked").alias("linked"))
+    return activity.select("opp_id", F.concat_ws(",", "label", "quotes", "versions", "linked").alias("line"))
+
+
+def _grouped_points(points: DataFrame) -> DataFrame:
+    """Equal training points as one weighted row: the same trees, and each boosting pass reads far fewer rows."""
+    return points.groupBy("label", "features").agg(F.count("*").cast("double").alias("weight"))
+
+
+def signing_model(points: DataFrame) -> GBTClassificationModel:
+    """Boosted trees (50) that tell from ``features`` whether ``label`` is 1."""
+    _ensure_checkpoints(points.sparkSession)
+    trees = GBTClassifier(maxIter=50, maxDepth=4, stepSize=0.1, weightCol="weight", seed=SEED, checkpointInterval=10)
+    return trees.fit(_grouped_points(points).hint("rebalance"))
+
+
+def signing_predictions(points: DataFrame, model: GBTClassificationModel) -> DataFrame:
+    """Probability of a signed contract (sigmoid of the weighted tree sum) and the class it stands for."""
+    margin = vector_to_array("rawPrediction")[1]
+    rows = model.transform(points).withColumn("probability", 1.0 / (1.0 + F.exp(-margin)))
+    return rows.select("opp_id", "line", F.col("label").cast("int"), "held_out", "probability", (F.col("probability") > 0.5).cast("int").alias("predicted"))
+
+
+def rated(rated_items: DataFrame) -> DataFrame:
+    """Items with a country and a rating, copies once; ``held_out`` is null for unpriced ones."""
+    rows = rated_items.dropDuplicates(["item_id"]).where(F.col("country").isNotNull() & F.col("points").isNotNull())
+    held_out = F.when(F.col("price").isNotNull(), in_test(["item_id"], 0.2))
+    return rows.select("item_id", "country", "points", "price", held_out.alias("held_out"))
+
+
+def item_price_model(items: DataFrame) -> PipelineModel:
+    """Boosted trees (50) of an item's price from its rating and country, trained on the priced items not held out.
+
+    Items of one country and rating are one training row, weighted by their number.  A country
+    without a price gets the category kept for unseen values.
+    """
+    _ensure_checkpoints(items.sparkSession)
+    priced = items.where(~F.col("held_out"))
+    means = priced.groupBy("country", "points").agg(F.avg(F.col("price").cast("double")).alias("label"), F.count("*").cast("double").alias("weight"))
+    means = means.hint("rebalance").checkpoint()
+    bins = _max_bins(means, ["country"]) + 1
+    stages = [
+        StringIndexer(inputCol="country", outputCol="country_idx", handleInvalid="keep"),
+        VectorAssembler(inputCols=["points", "country_idx"], outputCol="features"),
+        GBTRegressor(maxIter=50, maxBins=bins, weightCol="weight", seed=SEED, checkpointInterval=10),
+    ]
+    return Pipeline(stages=stages).fit(means)
+
+
+def item_price_predictions(items: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every item with its predicted price."""
+    return model.transform(items).select(*items.columns, F.col("prediction").alias("predicted"))
+
+
+def item_price_errors(predictions: DataFrame) -> DataFrame:
+    """One row: priced items on each side, and the root mean square error on held-out ones, of the model and of the training mean."""
+    price = F.col("price").cast("double")
+    mean = predictions.where(~F.col("held_out")).agg(F.count("*").alias("n_train"), F.avg(price).alias("mean"))
+    held = predictions.where("held_out").crossJoin(F.broadcast(mean))  # one row
+    return held.groupBy("n_train").agg(
+        F.count("*").alias("n_test"),
+        F.sqrt(F.avg((F.col("predicted") - price) ** 2)).alias("rmse"),
+        F.sqrt(F.avg((F.col("mean") - price) ** 2)).alias("baseline_rmse"),
+    )

@@ -33,9 +33,22 @@ def write_dated(df: DataFrame, path: str, date_col: str) -> None:
     write_table(df.hint("rebalance", date_col), path, partition_by=[date_col])
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    """A folder of CSV parts, comma or pipe separated."""
-    df.write.mode("overwrite").option("header", header).option("sep", sep).csv(path)
+# Quotes inside a value are doubled, so backslashes, separators and line breaks are kept; so are outer spaces.
+EXACT_CSV = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A file whose values may hold line breaks is read by one task.
+CSV_FILE_ROWS = 1_000_000
+
+
+def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, date_format: str | None = None) -> None:
+    """A folder of delimited text parts that ``readers.read_csv`` reads back unchanged.
+
+    Null is an empty field; empty text comes back as null.  ``date_format`` renders date
+    columns (e.g. ``MM/dd/yyyy``).
+    """
+    writer = df.write.mode("overwrite").options(**EXACT_CSV, header=header, sep=sep, emptyValue="", maxRecordsPerFile=CSV_FILE_ROWS)
+    if date_format:
+        writer = writer.option("dateFormat", date_format)
+    writer.csv(path)
 
 
 def write_report(df: DataFrame, path: str, sep: str = ",", date_format: str | None = None) -> None:

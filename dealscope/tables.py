@@ -24,6 +24,7 @@ TABLES = (
     "campaigns",
     "landing_lines",
     "users",
+    "rated_items",
 )
 
 
