@@ -6,7 +6,7 @@ Phrases grow by one word at a time, as relations:
    blocks.  A piece is text without punctuation or line breaks; no phrase crosses its end.
 2. Each block merge-joins its relation with itself at the next position: two frequent phrases
    of ``k`` words that start at neighbouring positions make one of ``k + 1`` words.
-3. Spark counts the groups, after each block has added up its own.
+3. Each block adds up its own groups, and Spark those of all blocks.
 4. A semi-join with the frequent groups leaves only their occurrences for the next length, because a
    phrase cannot be more frequent than any part of it.
 
@@ -16,7 +16,7 @@ through the shuffles.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +32,7 @@ LEAST = 10  # occurrences of a phrase
 COVERED = 50  # percent of a phrase's occurrences inside one longer phrase that make it redundant
 NO_LANG = "und"
 BLOCK_BYTES = 8 << 20
+_CODE_BITS = 24  # of an entry's number; the bits above name its block
 
 _CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -53,8 +54,9 @@ def _parts(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
-def _block(number: int, lang: str, words: list[bytes]) -> pa.RecordBatch:
+def _block(number: int, lang: str, parts: list[bytes]) -> pa.RecordBatch:
     """One block of the first relation: a code per position, -1 between pieces, and each code's word and count."""
+    words = _END.join([*parts, b""]).replace(_END, b" \xff ").split()
     coded = pa.array(words, pa.large_binary()).dictionary_encode()
     places = np.asarray(coded.indices).astype(np.int32)
     counts = np.bincount(places, minlength=len(coded.dictionary))
@@ -74,23 +76,22 @@ def _block(number: int, lang: str, words: list[bytes]) -> pa.RecordBatch:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
+    """Blocks of one language each; the fullest is written once all together hold ``BLOCK_BYTES``."""
+    number = TaskContext.get().partitionId() << 20
     held: dict[str, list[bytes]] = defaultdict(list)
-    size = 0
+    sizes: Counter[str] = Counter()
     for batch in batches:
         for text, lang in zip(batch.column("text").cast(pa.large_binary()), batch.column("lang").to_pylist(), strict=True):
             for part in _parts((text.as_py() or b"").translate(_TABLE)):
-                held[lang] += part.replace(_END, b" \xff ").split()
-                held[lang].append(_END)
-                size += len(part)
-                if size >= BLOCK_BYTES:
-                    for name, words in held.items():
-                        yield _block(number, name, words)
-                        number += 1
-                    held.clear()
-                    size = 0
-    for name, words in held.items():
-        yield _block(number, name, words)
+                held[lang].append(part)
+                sizes[lang] += len(part) + 1
+                if sizes.total() >= BLOCK_BYTES:
+                    fullest = max(sizes, key=sizes.__getitem__)
+                    yield _block(number, fullest, held.pop(fullest))
+                    del sizes[fullest]
+                    number += 1
+    for lang, parts in held.items():
+        yield _block(number, lang, parts)
         number += 1
 
 
@@ -119,19 +120,26 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(columns)
 
 
-def _semi_joined(occurrences: DataFrame, frequent: DataFrame, on: list[str]) -> DataFrame:
-    """Blocks with the codes of their frequent phrases; ``on`` names the columns that tell a phrase."""
-    keys = [c for c in on if c != "lang"]
-    langs = [c for c in on if c == "lang"]
-    listed = occurrences.select("block", *langs, F.posexplode(F.arrays_zip(*keys)).alias("code", "phrase"))
-    found = listed.select("block", *langs, "code", "phrase.*").join(frequent.select("id", *on), on)
-    known = found.groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
-    return occurrences.select("block", "places").join(known, "block")
-
+def _frequent(occurrences: DataFrame, keys: list[str], least: int) -> DataFrame:
+    """Count the groups of all blocks and keep the entries of frequent ones: one shuffle for both.
 
-def _counted(occurrences: DataFrame, names: list[str]) -> DataFrame:
-    rows = occurrences.select(*[c for c in names if c == "lang"], F.inline(F.arrays_zip(*[c for c in names if c != "lang"], "counts")))
-    return rows.groupBy(*names).agg(F.sum("counts").alias("f"))
+    ``keys`` tell a phrase.  An entry is a phrase of one block: ``block``, ``code``, ``keys``, ``f`` (occurrences
+    in all blocks) and ``id``, which all entries of the phrase share; ``own`` marks one of them.
+    """
+    listed = [c for c in keys if c != "lang"]
+    spot = (F.shiftleft("block", _CODE_BITS) + F.col("code")).alias("spot")
+    entries = occurrences.select("*", F.posexplode(F.arrays_zip(*listed, "counts")).alias("code", "entry"))
+    entries = entries.select(spot, *["lang" for c in keys if c == "lang"], "entry.*")
+    group = Window.partitionBy(*keys)
+    counted = entries.select("spot", *keys, F.sum("counts").over(group).alias("f"), F.min("spot").over(group).alias("id"))
+    block, code = F.shiftright("spot", _CODE_BITS).alias("block"), F.col("spot").bitwiseAND((1 << _CODE_BITS) - 1).alias("code")
+    return staged(counted.where(F.col("f") >= least).select(block, code, *keys, "f", "id", (F.col("spot") == F.col("id")).alias("own")), "frequent")
+
+
+def _semi_joined(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Blocks that hold frequent phrases, with the codes and ids of these."""
+    known = frequent.groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
+    return occurrences.select("block", "places").join(known, "block")
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, list[DataFrame]]:
@@ -142,22 +150,20 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     two words on, ``head`` and ``tail`` are the ids of the phrase without its last and its first word.
     """
     rows = docs.select("text", F.coalesce("lang", F.lit(NO_LANG)).alias("lang"))
-    occurrences = staged(rows.mapInArrow(_occurrences, _FIRST), "occurrences")
+    occurrences = staged(rows.mapInArrow(_occurrences, _FIRST), "occurrences", "zstd")
     total = F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)
     sizes = occurrences.groupBy("lang").agg(F.sum(total).alias("n"))
+    entries = _frequent(occurrences, ["lang", "words"], least)
     own = F.array("f")
-    words = _counted(occurrences, ["lang", "words"]).where(F.col("f") >= least)
-    words = words.select(F.monotonically_increasing_id().alias("id"), "lang", "words", "f", own.alias("starts"), own.alias("ends"))
-    levels = [staged(words, "phrases")]
-    known = _semi_joined(occurrences, levels[0], ["lang", "words"])
-    levels[0] = levels[0].withColumn("words", F.array("words"))
+    levels = [entries.where("own").select("id", "lang", F.array("words").alias("words"), "f", own.alias("starts"), own.alias("ends"))]
     for _ in range(1, longest):
-        occurrences = staged(known.mapInArrow(_grow, _NEXT), "occurrences")
-        groups = _counted(occurrences, ["head", "tail"]).where(F.col("f") >= least)
+        grown = _semi_joined(occurrences, entries).mapInArrow(_grow, _NEXT)
+        occurrences = staged(grown, "occurrences", "zstd")
+        entries = _frequent(occurrences, ["head", "tail"], least)
         head = levels[-1].select(F.col("id").alias("head"), "lang", "words", "starts")
         tail = levels[-1].select(F.col("id").alias("tail"), F.element_at("words", -1).alias("last"), "ends")
-        grown = groups.join(head, "head").join(tail, "tail").select(
-            F.monotonically_increasing_id().alias("id"),
+        phrases = entries.where("own").join(head, "head").join(tail, "tail").select(
+            "id",
             "head",
             "tail",
             "lang",
@@ -166,8 +172,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
             F.array_append("starts", F.col("f")).alias("starts"),
             F.array_append("ends", F.col("f")).alias("ends"),
         )
-        levels.append(staged(grown, "phrases"))
-        known = _semi_joined(occurrences, levels[-1], ["head", "tail"])
+        levels.append(staged(phrases, "phrases"))
     return sizes, levels
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealscope.session import checkpoint_root
 
 
-def staged(frame: DataFrame, name: str) -> DataFrame:
+def staged(frame: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write ``frame`` as Parquet under the checkpoint folder and read it back.
 
     The files stay, because the DataFrame returned to the caller may be read
@@ -21,7 +21,7 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     """
     spark: SparkSession = frame.sparkSession
     path = f"{checkpoint_root(spark)}/dealscope-llm/{name}-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.option("compression", codec).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -136,7 +136,7 @@ def test_passages_match_a_plain_search(docs, items, texts):
 def test_an_edited_passage_is_near(spark):
     passage = [f"w{i}" for i in range(14)]
     edited = [*passage[:6], "new", *passage[6:8], *passage[9:]]
-    docs = spark.createDataFrame([(1, " ".join(edited)), (2, " ".join(passage)), (3, " ".join(reversed(passage)))], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(edited)), (2, " ".join(passage)), (3, " some other words here ".join(passage))], "doc_id long, text string")
     items = spark.createDataFrame([(5, " ".join(passage))], "item_id long, text string")
     rows = {r.doc_id: r for r in contamination.find_passages(docs, items).select("row.doc_id", "n_hit", "items", "near_items").collect()}
     assert [(r.n_hit, r["items"], r.near_items) for r in (rows[1], rows[2], rows[3])] == [(0, [], ["5"]), (14, ["5"], ["5"]), (0, [], [])]
