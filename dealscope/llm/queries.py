@@ -72,10 +72,14 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bytes that repeated passages cover in every document, and a digest of what remains."""
+    """Bytes that repeated passages cover in every document, with the remaining text and its digest.
+
+    Half a character left over at a cut becomes U+FFFD in the text; the digest is of the bytes.
+    """
     kept = repeats.without_repeats(_read(spark, base_dir, "documents"))
     n_bytes = F.octet_length(F.coalesce("row.text", F.lit(""))).cast("long")
-    return kept.select("row.doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return kept.select("row.doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def licence_labels(spark: SparkSession, base_dir: str) -> DataFrame:

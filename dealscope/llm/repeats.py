@@ -2,9 +2,9 @@
 
 A full suffix array holds an entry per byte.  Here only suffixes at *anchors*
 are kept: every window of ``length`` bytes picks the position with the smallest
-hash among its first ``SPREAD + 1`` positions, so equal windows pick the same
-place inside them, and about one byte in 130 becomes an anchor.  All windows of
-an anchor share the ``length - SPREAD`` bytes after it, its core.  A window can
+hash among the positions in its first five eighths (its *spread*), so equal windows pick the same
+place inside them, and of 400-byte windows about one byte in 130 becomes an anchor.  All windows of
+an anchor share the last three eighths after it, its core.  A window can
 only repeat if its core does, which leaves few suffixes to sort and compare.
 """
 
@@ -22,10 +22,14 @@ from dealscope.llm.bytespans import SpanHasher, mix, text_blocks
 from dealscope.llm.staging import staged
 
 PASSAGE_BYTES = 400
-SPREAD = 255
 GRAM = 16  # bytes that decide a position's hash
 CROWD = 20_000  # different surroundings of one core that one task compares at once
 
+
+def _spread(length: int) -> int:
+    return length * 5 // 8
+
+
 _RUNS = "row_tag long, text_tag long, first long, n_windows long, lead long, core long, surround long"
 _SPANS = "row_tag long, text_tag long, first long, last long"
 
@@ -35,7 +39,7 @@ def _anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[s
     hasher = SpanHasher(data)
     grams = hasher.windows(GRAM)
     count = len(data) - length + 1
-    width = SPREAD + 1
+    width = _spread(length) + 1
     low = np.uint64((1 << 20) - 1)
     place = np.arange(len(grams), dtype=np.uint64)
     # Hash in the high bits, position in the low bits: the leftmost of equal hashes wins.
@@ -57,7 +61,7 @@ def _anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[s
     begin, windows = begin[kept], windows[kept]
     anchor, row = anchor[begin], row[begin]
     surround = mix(hasher(begin, begin + windows - 1 + length) + mix((anchor - begin).astype(np.uint64)))
-    return {"row": row, "first": begin, "n_windows": windows, "lead": anchor - begin, "core": hasher(anchor, anchor + length - SPREAD), "surround": surround}
+    return {"row": row, "first": begin, "n_windows": windows, "lead": anchor - begin, "core": hasher(anchor, anchor + length - _spread(length)), "surround": surround}
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
