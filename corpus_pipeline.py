@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from dealscope.llm import mixture, near_copies, packing, quality_model, repeats
 from dealscope.llm.staging import staged
 
+# 50 words of four letters each, with the spaces between them.
+PASSAGE_BYTES = 250
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality network, trained on the labelled ones, scores below its threshold."""
@@ -28,7 +31,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove long passages that still occur in several places; half a character left over becomes U+FFFD."""
-    kept = repeats.without_repeats(docs)
+    kept = repeats.without_repeats(docs, PASSAGE_BYTES)
     text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("row.text"))
     row = F.col("row").withField("text", text)
     return kept.select(row.withField("n_chars", F.char_length(text).cast("long")).alias("row")).select("row.*")
