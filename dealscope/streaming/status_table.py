@@ -11,6 +11,11 @@ under their batch id, overwriting that batch's folder if the batch is
 replayed; the merge is idempotent and order-free, so reading the table
 folds all batches with the same ``max`` and replaying an update never
 changes the result.
+
+Once many batches have piled up, they are folded into one table beside them
+(``<table>-folds``).  Readers then start from the latest fold and skip the
+batches it covers.  Covered batches stay on disk until the storage's own
+retention removes them.
 """
 
 from __future__ import annotations
@@ -18,12 +23,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.jobs import job_output
 from dealscope.operators.merge import field_candidates, merge_candidates, resolve
-from dealscope.session import apply_runtime_settings
+from dealscope.session import apply_runtime_settings, path_exists
 
 STATUS_FIELDS = ("history_id", "stage", "changed_ts", "modified_ts")
 UPDATE_ORDER = ("modified_ts", "history_id")
@@ -35,10 +40,57 @@ def status_updates(updates: DataFrame) -> DataFrame:
     return field_candidates(rows, "opp_id", list(UPDATE_ORDER), list(STATUS_FIELDS))
 
 
+# Batches that may pile up before they are folded.
+FOLD_AFTER = 50
+
+
+def _write_name() -> Column:
+    """The part of their names that all files of one write share; a batch written again under its old id gets a new one."""
+    return F.regexp_extract(F.col("_metadata.file_name"), r"^part-\d+-(.{36})", 1)
+
+
+def _latest_fold(spark: SparkSession, path: str) -> tuple[int, list[str]]:
+    """Number of the latest complete fold (0: none) and the writes it covers, one per batch."""
+    covers = f"{path}-folds/covers"
+    if not path_exists(spark, covers):
+        return 0, []
+    rows = spark.read.schema("fold int, written string").parquet(covers)
+    last = rows.agg(F.max("fold")).first()[0]
+    return (last, [r.written for r in rows.where(F.col("fold") == last).collect()]) if last else (0, [])
+
+
+def _open_batches(spark: SparkSession, path: str, covered: list[str]) -> DataFrame:
+    batches = spark.read.parquet(path)
+    return batches.where(~_write_name().isin(covered)) if covered else batches
+
+
+def _merged(spark: SparkSession, path: str, fold: int, covered: list[str]) -> DataFrame:
+    rows = _open_batches(spark, path, covered).drop("batch_id")
+    if fold:
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{path}-folds/fold-{fold}"))
+    return merge_candidates(rows, "opp_id", STATUS_FIELDS)
+
+
 def read_status_table(spark: SparkSession, path: str) -> DataFrame:
-    """The status table: all written batches folded into one row per opportunity."""
-    batches = spark.read.parquet(path).drop("batch_id")
-    return resolve(merge_candidates(batches, "opp_id", STATUS_FIELDS), "opp_id", STATUS_FIELDS)
+    """The status table: the latest fold and all batches after it, merged into one row per opportunity."""
+    return resolve(_merged(spark, path, *_latest_fold(spark, path)), "opp_id", STATUS_FIELDS)
+
+
+def fold_batches(spark: SparkSession, path: str, after: int = FOLD_AFTER) -> bool:
+    """Fold the table's batches into one if more than ``after`` have piled up since the last fold.
+
+    The list of covered batches is written last, as a single file, and makes the fold valid.  A
+    call that stops before leaves the table as it was, and the next one writes the same fold anew.
+    Call it between runs of the stream, not beside one.
+    """
+    fold, covered = _latest_fold(spark, path)
+    fresh = [r.written for r in _open_batches(spark, path, covered).select(_write_name().alias("written")).distinct().collect()]
+    if len(fresh) <= after:
+        return False
+    _merged(spark, path, fold, covered).write.mode("overwrite").parquet(f"{path}-folds/fold-{fold + 1}")
+    names = spark.createDataFrame([(fold + 1, name) for name in [*covered, *fresh]], "fold int, written string")
+    names.coalesce(1).write.mode("append").parquet(f"{path}-folds/covers")
+    return True
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -113,6 +165,7 @@ def run_status_stream(
     )
     query.awaitTermination()
     merge_rewritten_files(batch_view, table_path, f"{checkpoint_path}-files")
+    fold_batches(spark, table_path)
 
 
 def opportunity_status_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
