@@ -75,3 +75,25 @@ def metric_scorecard_run(
     out = job_output(spark, "metric_scorecard_run", base_dir, out_dir)
     facts = metric_suite_run(spark, base_dir, run_date, f"{out}/suite")
     return _written(spark, reports.metric_scorecard(facts, load(spark, base_dir).opportunities), f"{out}/scorecard")
+
+
+def touch_attribution_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the won bookings shared among all campaigns that touched their people before the win."""
+    t = load(spark, base_dir)
+    out = job_output(spark, "touch_attribution_run", base_dir, out_dir)
+    report = reports.touch_attribution(t.stage_history, t.opportunities, t.people, t.activities, t.campaigns)
+    return _written(spark, report, f"{out}/report")
+
+
+def account_engagement_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every sales account's contacts and campaign touches beside its open bookings."""
+    t = load(spark, base_dir)
+    out = job_output(spark, "account_engagement_run", base_dir, out_dir)
+    return _written(spark, reports.account_engagement(t.opportunities, t.people, t.activities), f"{out}/report")
+
+
+def closing_curve_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the share of opportunities still open after each number of days, per segment."""
+    t = load(spark, base_dir)
+    out = job_output(spark, "closing_curve_run", base_dir, out_dir)
+    return _written(spark, reports.closing_curve(t.stage_history, t.opportunities), f"{out}/report")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealscope.operators.latest import latest_per_key
 from dealscope.operators.sequence import with_neighbour
 from dealscope.plans.cycle_times import create_to_sign_time, milestone_code
-from dealscope.plans.status import CLOSED_STAGES, current_status, product_rollup
+from dealscope.plans.status import CLOSED_STAGES, current_status, last_stage_change, product_rollup
 from dealscope.plans.volumes import quotes_per_opportunity
 
 MONEY = "decimal(18,2)"
@@ -172,3 +173,70 @@ def metric_scorecard(facts: DataFrame, opportunities: DataFrame) -> DataFrame:
         F.min("low").alias("min_value"),
         F.max("high").alias("max_value"),
     )
+
+
+def touch_attribution(stage_history: DataFrame, opportunities: DataFrame, people: DataFrame, activities: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Campaigns with the bookings they helped to win: every touch before a win earns an equal share of its booking.
+
+    Touches are counted per opportunity and campaign first, so the shares are worked out on few rows.
+    """
+    rows = stage_history.where(F.col("opp_id").isNotNull() & F.col("changed_ts").isNotNull())
+    won = latest_per_key(rows, ["opp_id"], ["changed_ts", "history_id"], ["stage", "changed_ts"]).where(F.col("stage") == CLOSED_WON)
+    persons = people.select("person_id", "opp_id").join(won.select("opp_id", F.col("changed_ts").alias("won_ts")), "opp_id")
+    typed = campaigns.where(F.col("campaign_type").isNotNull()).select("campaign_id", "campaign_type")
+    acts = activities.dropDuplicates(["activity_id"]).join(typed, "campaign_id").join(persons, "person_id")
+    counts = acts.where(F.col("activity_ts") <= F.col("won_ts")).groupBy("opp_id", "campaign_id", "campaign_type").agg(F.count("*").alias("touches"))
+    share = F.col("touches") / F.sum("touches").over(Window.partitionBy("opp_id"))
+    shares = counts.withColumn("share", share).join(opportunities.select("opp_id", F.col("booking").cast("double")), "opp_id", "left")
+    return shares.groupBy("campaign_id", "campaign_type").agg(
+        F.sum("touches").alias("touches"),
+        F.count("*").alias("wins"),
+        F.sum(F.coalesce(F.col("booking") * F.col("share"), F.lit(0.0))).alias("credited"),
+    )
+
+
+def company_name(name: Column) -> Column:
+    """A name as it is compared: without case, outer white space and runs of white space; null if nothing is left."""
+    return F.nullif(F.lower(F.trim(F.regexp_replace(name, r"[ \t\r\n]+", " "))), F.lit(""))
+
+
+def account_engagement(opportunities: DataFrame, people: DataFrame, activities: DataFrame) -> DataFrame:
+    """Every account with its open opportunities, and the contacts and campaign touches of its company names.
+
+    Contacts are summed up per name before names meet accounts, so a name shared by many accounts and
+    people never makes pairs of the two.
+    """
+    is_open = F.col("stage").isin(*SELLING_STAGES)
+    accounts = opportunities.groupBy("account_id").agg(F.count_if(is_open).alias("open_opportunities"), _money(F.when(is_open, F.col("booking"))).alias("open_booking"))
+    names = opportunities.select("account_id", company_name(F.col("account_name")).alias("name")).where(F.col("name").isNotNull()).distinct()
+    touched = activities.dropDuplicates(["activity_id"]).groupBy("person_id").agg(F.count("*").alias("touches"), F.max("activity_ts").alias("last_touch_ts"))
+    persons = people.select("person_id", company_name(F.col("organization")).alias("name")).where(F.col("name").isNotNull())
+    sums = [F.sum("touches").alias("touches"), F.max("last_touch_ts").alias("last_touch_ts")]
+    per_name = persons.join(touched, "person_id", "left").groupBy("name").agg(F.count("*").alias("contacts"), *sums)
+    engaged = names.join(per_name, "name").groupBy("account_id").agg(F.sum("contacts").alias("contacts"), *sums)
+    zero = F.lit(0).cast("long")
+    return accounts.join(engaged, "account_id", "left").select(
+        "account_id", "open_opportunities", "open_booking", F.coalesce("contacts", zero).alias("contacts"), F.coalesce("touches", zero).alias("touches"), "last_touch_ts"
+    )
+
+
+def closing_curve(stage_history: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Per segment and number of days until a close: opportunities at risk, closed ones, and the share still open.
+
+    The share is the Kaplan-Meier estimate: opportunities not yet closed count as long as they have been watched.
+    Only one row per segment and day count reaches the windows.
+    """
+    dated = stage_history.where(F.col("opp_id").isNotNull() & F.col("changed_ts").isNotNull())
+    first = dated.groupBy("opp_id").agg(F.min("changed_ts").alias("first_ts"))
+    last = last_stage_change(stage_history).select("opp_id", "stage", "changed_ts")
+    watched = stage_history.agg(F.max("changed_ts").alias("latest_ts"))
+    closed = F.coalesce(F.col("stage").isin(*CLOSED_STAGES), F.lit(False))
+    spans = first.join(last, "opp_id").crossJoin(F.broadcast(watched))  # one row
+    micros = F.unix_micros(F.when(closed, F.col("changed_ts")).otherwise(F.col("latest_ts"))) - F.unix_micros("first_ts")
+    spans = spans.select("opp_id", closed.alias("is_closed"), F.call_function("div", micros, F.lit(86_400_000_000)).alias("days"))
+    spans = spans.join(opportunities.select("opp_id", "segment"), "opp_id", "left")
+    counts = spans.groupBy("segment", "days").agg(F.count("*").alias("n"), F.count_if("is_closed").alias("closed"))
+    by_days = Window.partitionBy("segment").orderBy("days")
+    rows = counts.withColumn("at_risk", F.sum("n").over(by_days.rowsBetween(0, Window.unboundedFollowing))).where(F.col("closed") > 0)
+    stay = F.product(1 - F.col("closed") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.select("segment", "days", "at_risk", "closed", stay.alias("open_share"))

@@ -157,3 +157,32 @@ def test_a_small_training_set_is_kept_in_few_partitions(spark):
     train, test = models.split(rows, 0.3, ["id"])
     assert train.rdd.getNumPartitions() <= 2
     assert train.count() + test.count() == 2000
+
+
+def test_touches_share_a_booking(spark):
+    hist = history(spark, [(1, ts(2018, 1, 9), "5 Closed Won", 1), (2, ts(2018, 1, 9), "5 Closed Lost", 2), (3, ts(2018, 1, 9), "5 Closed Won", 3)])
+    opps = spark.createDataFrame([(1, money("90")), (2, money("5"))], "opp_id long, booking decimal(18,2)")
+    people = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, 3), (5, None)], "person_id long, opp_id long")
+    acts = [(1, 10, 1, 5), (2, 10, 2, 9), (2, 10, 2, 9), (3, 20, 1, 1), (4, 20, 1, 10), (5, 30, 1, 1), (6, 10, 3, 1), (7, 20, 4, 1), (8, 10, 5, 1), (9, None, 1, 1)]
+    acts = spark.createDataFrame([(a, c, p, ts(2018, 1, day)) for a, c, p, day in acts], "activity_id long, campaign_id long, person_id long, activity_ts timestamp")
+    campaigns = spark.createDataFrame([(10, "Mail"), (20, "Web"), (30, None)], "campaign_id long, campaign_type string")
+    found = sorted(map(tuple, reports.touch_attribution(hist, opps, people, acts, campaigns).collect()))
+    assert found == [(10, "Mail", 2, 1, pytest.approx(60.0)), (20, "Web", 2, 2, pytest.approx(30.0))]
+
+
+def test_contacts_match_by_company_name(spark):
+    opps = [(1, " Acme \t Ltd", "2 Solve", money("5")), (1, "ACME LTD", "5 Closed Won", money("7")), (1, "Acme Group", "3 Propose", None), (2, "acme ltd", None, None), (3, " ", "2 Solve", None)]
+    opps = spark.createDataFrame(opps, "account_id long, account_name string, stage string, booking decimal(18,2)")
+    people = spark.createDataFrame([(1, "Acme Ltd\n"), (2, "acme group"), (3, ""), (4, None)], "person_id long, organization string")
+    acts = spark.createDataFrame([(1, 1, ts(2018, 1, 1)), (1, 1, ts(2018, 1, 1)), (2, 2, ts(2018, 1, 3)), (3, 3, ts(2018, 1, 4)), (4, None, ts(2018, 1, 5))], "activity_id long, person_id long, activity_ts timestamp")
+    found = [(*r[:5], r.last_touch_ts and r.last_touch_ts.day) for r in reports.account_engagement(opps, people, acts).orderBy("account_id").collect()]
+    assert found == [(1, 2, money("5"), 2, 2, 3), (2, 0, money("0"), 1, 1, 1), (3, 1, money("0"), 0, 0, None)]
+
+
+def test_open_opportunities_count_as_long_as_watched(spark):
+    start = ts(2018, 1, 1)
+    rows = [(1, start, "2 Solve", 1), (1, ts(2018, 1, 3, 5), "5 Closed Won", 2), (1, ts(2018, 1, 4), "5 Closed Won", 3), (2, ts(2018, 1, 2), "2 Solve", 4)]
+    rows += [(3, start, "2 Solve", 5), (3, ts(2018, 1, 5), "5 Closed Lost", 6)]
+    opps = spark.createDataFrame([(1, "A"), (2, "A"), (3, "A")], "opp_id long, segment string")
+    found = sorted(map(tuple, reports.closing_curve(history(spark, rows), opps).collect()))
+    assert found == [("A", 2, 3, 1, pytest.approx(2 / 3)), ("A", 4, 1, 1, 0.0)]
