@@ -97,3 +97,19 @@ def closing_curve_run(spark: SparkSession, base_dir: str, out_dir: str | None =
     t = load(spark, base_dir)
     out = job_output(spark, "closing_curve_run", base_dir, out_dir)
     return _written(spark, reports.closing_curve(t.stage_history, t.opportunities), f"{out}/report")
+
+
+def pipeline_flow_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the weekly standing of every pipeline stage, and what entered and left it."""
+    t = load(spark, base_dir)
+    out = job_output(spark, "pipeline_flow_run", base_dir, out_dir)
+    return _written(spark, reports.pipeline_flow(t.stage_history, t.opportunities), f"{out}/report")
+
+
+def link_audit_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the keys that each link between tables would lose, with their rows, and a summary per link."""
+    out = job_output(spark, "link_audit_run", base_dir, out_dir)
+    checkpoint_root(spark)
+    keys = reports.link_keys(load(spark, base_dir)).checkpoint()
+    write_table(keys.where("key is not null and not known").select("link", "key", "rows"), f"{out}/unmatched")
+    return _written(spark, reports.link_audit(keys), f"{out}/report")

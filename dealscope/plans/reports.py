@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from dealscope.operators.sequence import with_neighbour
 from dealscope.plans.cycle_times import create_to_sign_time, milestone_code
 from dealscope.plans.status import CLOSED_STAGES, current_status, last_stage_change, product_rollup
 from dealscope.plans.volumes import quotes_per_opportunity
+from dealscope.tables import Tables
 
 MONEY = "decimal(18,2)"
 CLOSED_WON = "5 Closed Won"
@@ -240,3 +242,81 @@ def closing_curve(stage_history: DataFrame, opportunities: DataFrame) -> DataFra
     rows = counts.withColumn("at_risk", F.sum("n").over(by_days.rowsBetween(0, Window.unboundedFollowing))).where(F.col("closed") > 0)
     stay = F.product(1 - F.col("closed") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, 0))
     return rows.select("segment", "days", "at_risk", "closed", stay.alias("open_share"))
+
+
+def pipeline_flow(stage_history: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Per week (a Sunday, 00:00 UTC) and stage: opportunities and bookings in it, and how many entered and left since the week before.
+
+    Each opportunity's last stage of a week is carried to the next one that differs as a span of weeks.  Spans add up as
+    changes at their ends, so no opportunity is repeated for the weeks it stays in a stage.
+    """
+    week = 7 * 86_400_000_000
+    sunday = 3 * 86_400_000_000  # 4 January 1970 was the first Sunday
+    number = F.call_function("div", F.unix_micros("changed_ts") - sunday - 1, F.lit(week)) + 1
+    rows = stage_history.where(F.col("changed_ts").isNotNull()).withColumn("week", number)
+    bounds = rows.agg(F.min("week").alias("first"), F.max("week").alias("last"))
+    rows = rows.where(F.col("opp_id").isNotNull())
+    ends = latest_per_key(rows, ["opp_id", "week"], ["changed_ts", "history_id"], ["stage"])
+    order = Window.partitionBy("opp_id").orderBy("week")
+    before = F.lag(F.struct("stage")).over(order)
+    moves = ends.withColumn("before", before).where(F.col("before").isNull() | ~F.col("before.stage").eqNullSafe(F.col("stage")))
+    moves = moves.join(opportunities.select("opp_id", "booking"), "opp_id", "left")
+    booking = F.coalesce("booking", F.lit(0)).cast(MONEY)
+    enter = F.struct(F.col("stage"), F.lit(1).alias("entered"), F.lit(0).alias("left_stage"), booking.alias("booking"))
+    leave = F.when(F.col("before").isNotNull(), F.struct(F.col("before.stage"), F.lit(0).alias("entered"), F.lit(1).alias("left_stage"), (-booking).cast(MONEY).alias("booking")))
+    sums = [F.sum(c).alias(c) for c in ("entered", "left_stage", "booking")]
+    flows = moves.select("week", F.inline(F.array_compact(F.array(enter, leave)))).groupBy("week", "stage").agg(*sums)
+    # Every week from a stage's first move to the last week of the history: a few rows per week.
+    weeks = flows.select("stage").distinct().crossJoin(F.broadcast(bounds)).select("stage", F.explode(F.sequence("first", "last")).alias("week"))
+    flows = weeks.unionByName(flows, allowMissingColumns=True).groupBy("week", "stage").agg(*sums)
+    so_far = Window.partitionBy("stage").orderBy("week")
+    entered, left = F.coalesce("entered", F.lit(0)), F.coalesce("left_stage", F.lit(0))
+    standing = flows.select(
+        F.date_add(F.lit(dt.date(1970, 1, 4)), (F.col("week") * 7).cast("int")).alias("week"),
+        "stage",
+        F.sum(entered - left).over(so_far).alias("in_stage"),
+        F.coalesce(F.sum("booking").over(so_far), F.lit(0)).cast(MONEY).alias("booking"),
+        entered.alias("entered"),
+        left.alias("left_stage"),
+    )
+    return standing.where((F.col("in_stage") > 0) | (F.col("left_stage") > 0))
+
+
+# Column of a table -> column of another table that should hold its keys.
+LINKS = {
+    **{f"{table}.opp_id": "opportunities.opp_id" for table in ("milestones", "stage_history", "team_forms", "support_requests", "price_lines", "people")},
+    **{f"{column}_id": "milestones.quote_id" for column in ("price_lines.quote", "contract_log.quote", "milestones.base_quote")},
+    "opportunities.owner_id": "users.user_id",
+    "activities.person_id": "people.person_id",
+    "lead_history.lead_id": "people.lead_id",
+    "activities.campaign_id": "campaigns.campaign_id",
+}
+
+
+def link_keys(tables: Tables, links: dict[str, str] = LINKS) -> DataFrame:
+    """Distinct keys of every link with their rows, and whether the other table holds them (``known``).
+
+    Keys are counted before they meet the other table, so a very frequent key is one row there.
+    """
+
+    def keys(column: str) -> DataFrame:
+        table, name = column.split(".")
+        return getattr(tables, table).select(F.col(name).cast("long").alias("key"))
+
+    counted = [keys(c).groupBy("key").agg(F.count("*").alias("rows")).select(F.lit(c).alias("link"), F.lit(to).alias("holder"), "key", "rows") for c, to in links.items()]
+    held = [keys(to).where("key is not null").distinct().select(F.lit(to).alias("holder"), "key", F.lit(True).alias("known")) for to in sorted(set(links.values()))]
+    rows = reduce(DataFrame.union, counted).join(reduce(DataFrame.union, held), ["holder", "key"], "left")
+    return rows.select("link", "key", "rows", F.coalesce("known", F.lit(False)).alias("known"))
+
+
+def link_audit(keys: DataFrame, links: dict[str, str] = LINKS) -> DataFrame:
+    """Per link: rows, rows without a key, rows whose key the other table lacks, and the number of such keys."""
+    lost = F.col("key").isNotNull() & ~F.col("known")
+    sums = keys.groupBy("link").agg(
+        F.sum("rows").alias("total_rows"),
+        F.sum(F.when(F.col("key").isNull(), F.col("rows"))).alias("null_keys"),
+        F.sum(F.when(lost, F.col("rows"))).alias("unmatched_rows"),
+        F.count_if(lost).alias("unmatched_keys"),
+    )
+    names = keys.sparkSession.createDataFrame([(link,) for link in links], "link string")
+    return names.join(sums, "link", "left").na.fill(0)

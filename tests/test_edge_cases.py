@@ -217,7 +217,7 @@ def test_feed_field_counts(spark):
 
 
 def test_timestamp_formats(spark):
-    texts = ["1/9/2017", "01/09/2017 16:02:36", "2017-01-09", "2017-01-09T16:02:36Z", "2017-01-09T16:02:36.250Z", "09-jan-17", "02/30/2017", "junk"]
+    texts = ["1/9/2017", "01/09/2017 16:02:36", "2017-01-09", "2017-01-09T16:02:36Z", "2017-01-09T16:02:36.250Z", "09-jan-17", "02/30/2017", "junk", "2017-01-09T16:02:36.250000Z"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.p for r in df.select(parse_timestamp("t").alias("p")).collect()]
     assert got == [
@@ -229,6 +229,7 @@ def test_timestamp_formats(spark):
         dt.datetime(2017, 1, 9),
         None,
         None,
+        None,
     ]
 
 

@@ -186,3 +186,25 @@ def test_open_opportunities_count_as_long_as_watched(spark):
     opps = spark.createDataFrame([(1, "A"), (2, "A"), (3, "A")], "opp_id long, segment string")
     found = sorted(map(tuple, reports.closing_curve(history(spark, rows), opps).collect()))
     assert found == [("A", 2, 3, 1, pytest.approx(2 / 3)), ("A", 4, 1, 1, 0.0)]
+
+
+def test_weekly_flow_between_stages(spark):
+    sunday = ts(2018, 1, 7)
+    rows = [(1, ts(2018, 1, 2), "2 Solve", 1), (1, ts(2018, 1, 4), "3 Propose", 2), (1, ts(2018, 1, 5), "2 Solve", 3), (2, sunday, "2 Solve", 4)]
+    rows += [(1, ts(2018, 1, 17), "3 Propose", 5), (1, ts(2018, 1, 17), "3 Propose", 5), (2, ts(2018, 1, 20), None, 6), (3, None, "2 Solve", 7)]
+    opps = spark.createDataFrame([(1, money("30")), (2, None)], "opp_id long, booking decimal(18,2)")
+    found = {(r.week.day, r.stage): tuple(r)[2:] for r in reports.pipeline_flow(history(spark, rows), opps).collect()}
+    assert found == {
+        (7, "2 Solve"): (2, money("30"), 2, 0),
+        (14, "2 Solve"): (2, money("30"), 0, 0),
+        (21, "2 Solve"): (0, money("0"), 0, 2),
+        (21, "3 Propose"): (1, money("30"), 1, 0),
+        (21, None): (1, money("0"), 1, 0),
+    }
+
+
+def test_lost_links_are_listed(spark, sf0001, out_dir):
+    found = {r.link: r for r in report_jobs.link_audit_run(spark, sf0001, out_dir).collect()}
+    assert len(found) == 13
+    lost = spark.read.parquet(f"{out_dir}/unmatched").groupBy("link").agg(F.sum("rows").alias("rows"), F.count("*").alias("keys")).collect()
+    assert {r.link: (r.rows, r.keys) for r in lost} == {link: (r.unmatched_rows, r.unmatched_keys) for link, r in found.items() if r.unmatched_rows}
