@@ -183,8 +183,8 @@ def test_neighbours_reach_the_true_ones(spark):
     assert next(r.vec_id for r in found if r.query_id == 0 and r["rank"] == 1) == 2004
 
 
-def test_repeats_match_a_plain_search(docs, texts):
-    length = 400
+@pytest.mark.parametrize("length", [400, 250, 90])
+def test_repeats_match_a_plain_search(docs, texts, length):
     coded = [(t or "").encode() for _, t, _ in texts]
     counts = Counter(t[p : p + length] for t in coded for p in range(len(t) - length + 1))
     expected = []
@@ -194,7 +194,7 @@ def test_repeats_match_a_plain_search(docs, texts):
             if counts[text[p : p + length]] > 1:
                 covered[p : p + length] = True
         expected.append((bytes(np.frombuffer(text, np.uint8)[~covered]), int(covered.sum())))
-    found = [(bytes(r.kept), r.n_removed) for r in repeats.without_repeats(docs).collect()]
+    found = [(bytes(r.kept), r.n_removed) for r in repeats.without_repeats(docs, length).collect()]
     assert sorted(found) == sorted(expected)
 
 
