@@ -12,7 +12,8 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # How the byte-pair vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space as the split pattern means it.  Runs from this length on are encoded on their own,
+# because the pattern steps back over a run one character at a time and gives up on a million.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Bin and offset of every item, and the number of bins.  No item may exceed ``capacity``."""
@@ -69,6 +74,28 @@ def read_added_tokens(tokenizer_dir: str | None = None) -> dict[str, int]:
         return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
 
+def text_encoder(ranks: dict[bytes, int], added: dict[str, int]) -> Callable[[str], np.ndarray]:
+    """Function from a text of any length to its token ids."""
+    import tiktoken
+
+    encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    unsplit = tiktoken.Encoding("byte-bpe-unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+    marks = tuple(added)
+
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last character of a run goes with what follows, unless the text or an added token ends it.
+            last = run.end() == len(text) or text.startswith(marks, run.end())
+            end = run.end() if last else run.end() - 1
+            parts += [encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"), unsplit.encode_to_numpy(text[run.start() : end])]
+            at = end
+        rest = encoding.encode_to_numpy(text[at:], allowed_special="all")
+        return np.concatenate([*parts, rest]) if parts else rest
+
+    return encode
+
+
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -90,15 +117,13 @@ def _packed(group: list[tuple[int | None, np.ndarray]], capacity: int, first_seq
 
 def _pack_batches(ranks: dict[bytes, int], added: dict[str, int], capacity: int, group_tokens: int, end_token: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        encode = text_encoder(ranks, added)
         sequence = TaskContext.get().partitionId() << 40
         group: list[tuple[int | None, np.ndarray]] = []
         held = 0
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = encode(text.as_py() or "")
                 group.append((doc, np.append(ids, end_token).astype("<u4")))
                 held += len(ids) + 1
                 if held >= group_tokens:

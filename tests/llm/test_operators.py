@@ -155,6 +155,18 @@ def test_added_tokens_in_texts_match_the_tokenizer_file(spark):
     for p in packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
         assert np.frombuffer(p.ids, "<u4").tolist() == [*tokenizer.encode(texts[p.doc_id], add_special_tokens=False).ids, packing.END_TOKEN]
 
+def test_ids_equal_those_of_the_tokenizer_file(texts):
+    """Also around white space that is longer than the split pattern can step back over."""
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    encode = packing.text_encoder(packing.read_ranks(), packing.read_added_tokens())
+    spaces, lines = " " * 2_000_000, "\n" * 2_000_000
+    odd = [f"a{spaces}b 1", f"{lines}it's", f"end{lines} ", f"x{spaces}<|endoftext|>{spaces}", f"{spaces}\u3000\n- y", "\x1c" * 20_000 + " z"]
+    for text in [t for _, t, _ in texts if t] + odd:
+        assert np.array_equal(encode(text), plain.encode(text, add_special_tokens=False).ids)
+
+
 def test_quality_network_learns_marks():
     rng = random.Random(1)
     clean = [_words(rng, rng.randint(5, 150)) for _ in range(300)]
