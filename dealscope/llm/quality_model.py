@@ -26,6 +26,7 @@ FILTERS = 16
 HIDDEN = 12
 TRAIN_ROWS = 3000  # labelled texts of each class that the fit reads at most
 TRAIN_CHUNKS = 8  # chunks of a text in one training step
+HELD_CHUNKS = 64  # chunks of a text that the fit holds, drawn from all over it
 EPOCHS = 12
 FOLDS = 5  # one fold of the labelled ids is never learned from
 THRESHOLD = 0.3
@@ -72,25 +73,29 @@ def chunked(text: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, CHUNK)[::STRIDE]
 
 
-def fit(texts: list[bytes], labels: np.ndarray, seed: int = 11, epochs: int = EPOCHS) -> ByteNetwork:
-    """Train on whole texts: each step draws new chunks from all over them.  Both classes weigh the same."""
+def drawn(chunks: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+    """``count`` of a text's chunks from all over it, in their order; all of them if there are no more."""
+    return chunks if len(chunks) <= count else chunks[np.sort(rng.choice(len(chunks), count, replace=False))]
+
+
+def fit(parts: list[np.ndarray], labels: np.ndarray, seed: int = 11, epochs: int = EPOCHS) -> ByteNetwork:
+    """Train on the chunks of each text: every step draws anew from them.  Both classes weigh the same."""
     net, rng = ByteNetwork.fresh(seed), np.random.default_rng(seed)
     names = ("table", "bias", "hidden", "hidden_bias", "out", "out_bias")
     mean = {n: np.zeros_like(getattr(net, n)) for n in names}
     square = {n: np.zeros_like(getattr(net, n)) for n in names}
-    parts = [chunked(np.frombuffer(t, dtype=np.uint8)) for t in texts]
     share = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-6), 0.5 / max(1 - labels.mean(), 1e-6)).astype(np.float32)
     step, size = 0, 64
     for epoch in range(epochs):
         rate = 0.01 * (1 - epoch / epochs) + 0.0005
-        order = rng.permutation(len(texts))
+        order = rng.permutation(len(parts))
         for begin in range(0, len(order), size):
             batch = order[begin : begin + size]
-            drawn = [parts[i] if len(parts[i]) <= TRAIN_CHUNKS else parts[i][np.sort(rng.choice(len(parts[i]), TRAIN_CHUNKS, replace=False))] for i in batch]
-            counts = np.array([len(d) for d in drawn])
+            some = [drawn(parts[i], TRAIN_CHUNKS, rng) for i in batch]
+            counts = np.array([len(chunks) for chunks in some])
             first = np.cumsum(counts) - counts
             owner = np.repeat(np.arange(len(batch)), counts)
-            chunks = np.concatenate(drawn)
+            chunks = np.concatenate(some)
             pool, where = net.pooled(chunks)
             active = np.maximum(pool, 0)
             features = np.tanh(active @ net.hidden + net.hidden_bias)
@@ -136,24 +141,33 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
+def _draw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        chunks = []
+        for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            whole = chunked(np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8))
+            chunks.append(drawn(whole, HELD_CHUNKS, np.random.default_rng(abs(doc))).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality").cast(pa.int32()), pa.array(chunks, pa.binary())], names=["doc_id", "quality", "chunks"])
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ByteNetwork:
     """Fit on labelled documents outside the held-out fold.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1).  Of each class, the
-    ``rows`` texts with the smallest id hashes are used, up to 20,000
-    characters each, so the sample that the caller holds stays below about 100 MB.
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1).  Of each class, the ``rows`` ids with the
+    smallest hashes are used, each with one text of any length.  A long text gives 64 chunks from
+    all over it, so the sample that the caller holds stays below about 100 MB.
     Contradicting labels of one id are left out.  Without both classes, the network stays untrained.
     """
     known = labels.where(~held_out() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
     known = known.where("quality = other").select("doc_id", "quality")
     picked = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for q in (0, 1)]
-    chosen = picked[0].union(picked[1])
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") <= 20_000)
-    held = sample.select("doc_id", "quality", "text").orderBy("doc_id", "text").limit(4 * rows).toArrow()
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    single = texts.groupBy("doc_id", "quality").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    held = single.mapInArrow(_draw_batches, "doc_id long, quality int, chunks binary").toArrow().sort_by("doc_id")
     marks = np.asarray(held.column("quality"))
     if len(set(marks.tolist())) < 2:
         return ByteNetwork.fresh(11)
-    return fit([t.encode() for t in held.column("text").to_pylist()], marks.astype(np.float32))
+    return fit([np.frombuffer(c.as_py(), dtype=np.uint8).reshape(-1, CHUNK) for c in held.column("chunks")], marks.astype(np.float32))
 
 
 def score(docs: DataFrame, net: ByteNetwork) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import textwrap
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -171,7 +172,7 @@ def test_quality_network_learns_marks():
     rng = random.Random(1)
     clean = [_words(rng, rng.randint(5, 150)) for _ in range(300)]
     junk = [re.sub(" ", "*** ", _words(rng, rng.randint(5, 150))) for _ in range(300)]
-    net = quality_model.fit([t.encode() for t in clean[:200] + junk[:200]], np.repeat([1.0, 0.0], 200).astype(np.float32), epochs=6)
+    net = quality_model.fit([quality_model.chunked(np.frombuffer(t.encode(), np.uint8)) for t in clean[:200] + junk[:200]], np.repeat([1.0, 0.0], 200).astype(np.float32), epochs=6)
     import pyarrow as pa
 
     scores = quality_model._score_texts(net, pa.array([*clean[200:], *junk[200:], None, ""]))
@@ -180,6 +181,19 @@ def test_quality_network_learns_marks():
     assert np.isfinite(scores).all()
 
 
+def test_quality_training_reads_long_texts_and_repeated_ids(spark, monkeypatch):
+    """Every text of one class is long, and one id of the other class stands on thousands of rows."""
+    rows = [(i, f"{i} " + "word " * 30_000, 1) for i in range(1, 20)] + [(i, f"{i} *** ***", 0) for i in range(20, 40)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(21, f"copy {n} ***") for n in range(20_000)] + [(22, None), (None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows] + [(23, 1), (24, None)], "doc_id long, quality int")
+    seen = {}
+    monkeypatch.setattr(quality_model, "fit", lambda parts, marks: seen.update(parts=parts, marks=marks))
+    quality_model.train(docs, labels)
+    learned = [mark for doc, _, mark in rows if doc != 23 and zlib.crc32(str(doc).encode()) % 5]
+    assert seen["marks"].tolist() == learned
+    assert {len(p) for p, mark in zip(seen["parts"], learned, strict=True) if mark} == {quality_model.HELD_CHUNKS}
+
+
 def test_neighbours_reach_the_true_ones(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 12))
