@@ -4,7 +4,8 @@ A page becomes a sequence of text blocks.  Each block is described by hashed
 vectors of its tag path (tags, classes, ids) and of its words, and a bidirectional
 LSTM labels all blocks of a page together, so each decision sees the
 whole page.  The network is trained on pages built from templates, where
-every block's role is known.
+every block's role is known.  Many of these name their parts in unknown or misleading
+ways or not at all, so lengths, links and neighbouring blocks must decide there.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,7 +26,7 @@ PATH_SIZE = 96
 WORD_SIZE = 16
 INPUTS = PATH_SIZE + WORD_SIZE + 3
 UNITS = 16
-TRAIN_PAGES = 500
+TRAIN_PAGES = 1500
 EPOCHS = 12
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -104,7 +105,7 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
-def _hashed(tokens: list[str], size: int) -> np.ndarray:
+def _hashed(tokens: Iterable[str], size: int) -> np.ndarray:
     vector = np.zeros(size, dtype=np.float32)
     for token in tokens:
         code = zlib.crc32(token.encode())
@@ -129,7 +130,7 @@ class Features:
                     self.paths[block.path] = path
             words = block.text.split()
             row[:PATH_SIZE] = path
-            row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = _hashed(words, WORD_SIZE) / len(words)
+            row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = _hashed(set(words), WORD_SIZE) / len(words)
             row[-3:] = np.log1p(len(words)) / 4, block.link_share, block.text[-1] in ".!?"
         return rows
 
@@ -226,20 +227,44 @@ CLUTTER = (
 )
 
 
-def template_pages(count: int, seed: int = 3) -> list[tuple[str, list[bool]]]:
-    """Made-up pages with the role of every block."""
+# Names around whole pages, which say nothing about the blocks inside.
+AROUND = ("", "", "", "page", "has-sidebar", "header-fixed menu-open", "content", "main wrapper", "no-comments", "article-page", "site footer-bottom")
+UNNAMED = 0.4  # share of pages whose parts have no telling names
+
+
+def template_pages(count: int, seed: int = 3, unnamed: float = UNNAMED) -> list[tuple[str, list[bool]]]:
+    """Made-up pages with the role of every block.
+
+    On the share ``unnamed`` of them, parts stand in plain containers or under random names.  The
+    article then is running text, and what surrounds it is links and scraps of a few words.
+    """
     rng = np.random.default_rng(seed)
     pages = []
     for _ in range(count):
         roles: list[bool] = []
+        plain = rng.random() < unnamed
 
         def word() -> str:
             return "".join(chr(97 + c) for c in rng.integers(0, 26, rng.integers(1, 9)))
 
-        def sentence(most: int) -> str:
-            return (" ".join(word() for _ in range(rng.integers(1, most)))).capitalize() + rng.choice([".", "", "!", "."])
+        def sentence(most: int, least: int = 1, ends: tuple[str, ...] = (".", "", "!", ".")) -> str:
+            return (" ".join(word() for _ in range(rng.integers(least, most)))).capitalize() + str(rng.choice(ends))
+
+        def container() -> list[str]:
+            tag = rng.choice(["div", "div", "section"])
+            return [f"<{tag}>" if rng.random() < 0.5 else f'<{tag} class="{word()} {word()}">', f"</{tag}>"]
+
+        def scraps() -> str:
+            opening, closing = container()
+            n = int(rng.integers(1, 9))
+            roles.extend([False] * n)
+            shape = str(rng.choice(['<li><a href="/x">{}</a></li>', '<div><a href="/x">{}</a></div>', '<p><a href="/x">{}</a></p>', "<div>{}</div>", "<p>{}</p>"]))
+            most = 10 if "<a" in shape else 4
+            return opening + "".join(shape.format(sentence(most, ends=("",))) for _ in range(n)) + closing
 
         def clutter() -> str:
+            if plain and rng.random() < 0.8:
+                return scraps()
             opening, closing = str(rng.choice(CLUTTER)).split("|")
             n = int(rng.integers(1, 7))
             roles.extend([False] * n)
@@ -247,20 +272,31 @@ def template_pages(count: int, seed: int = 3) -> list[tuple[str, list[bool]]]:
             return opening + "".join(str(shape).format(sentence(int(rng.choice([3, 12, 40])))) for _ in range(n)) + closing
 
         def article() -> str:
-            opening, closing = str(rng.choice(CONTENT)).split("|")
+            opening, closing = container() if plain else str(rng.choice(CONTENT)).split("|")
             out = [opening]
-            for n in range(int(rng.integers(1, 14))):
-                if rng.random() < 0.08:
+            text = str(rng.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>"]))
+            verse = not plain and rng.random() < 0.2  # many short lines, as in verse or dialogue
+            for n in range(int(rng.integers(10, 40) if verse else rng.integers(1, 14))):
+                if rng.random() < (0.02 if verse else 0.08):
                     out.append(clutter())
-                shape = "<h1>{}</h1>" if n == 0 and rng.random() < 0.8 else rng.choice(["<p>{}</p>", "<p>{}</p>", "<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<pre>{}</pre>"])
                 roles.append(True)
-                out.append(str(shape).format(sentence(int(rng.choice([3, 15, 80])))))
+                if plain:
+                    heading = rng.random() < (0.6 if n == 0 else 0.1)
+                    if heading:
+                        out.append(str(rng.choice(["<h1>{}</h1>", "<h2>{}</h2>"])).format(sentence(9, ends=("",))))
+                        roles.append(True)
+                    out.append(text.format(sentence(int(rng.choice([12, 30, 80])), least=5, ends=(".", ".", "!", "?"))))
+                    continue
+                shape = "<h1>{}</h1>" if n == 0 and rng.random() < 0.8 else rng.choice(["<p>{}</p>", "<p>{}</p>", "<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<pre>{}</pre>"])
+                out.append(str(shape).format(sentence(4 if verse else int(rng.choice([3, 15, 80])))))
             return "".join(out) + closing
 
         before = "".join(clutter() for _ in range(rng.integers(0, 4)))
         main = article()
         after = "".join(clutter() for _ in range(rng.integers(0, 4)))
-        pages.append((f"<html><body>{before}{main}{after}</body></html>", roles))
+        around = str(rng.choice(AROUND))
+        opening, closing = (f'<div class="{around}">', "</div>") if around else ("", "")
+        pages.append((f"<html><body>{opening}{before}{main}{after}{closing}</body></html>", roles))
     return pages
 
 
@@ -275,8 +311,9 @@ def train(pages: int = TRAIN_PAGES, epochs: int = EPOCHS, seed: int = 3) -> Labe
     names = ("forward", "backward", "out")
     mean, square = ({n: np.zeros_like(getattr(net, n)) for n in names} for _ in range(2))
     for epoch in range(epochs):
-        order = rng.permutation(len(data))
-        for begin in range(0, len(order), 25):
+        # Pages of like length learn together, as all are filled up to the longest.
+        order = sorted(rng.permutation(len(data)).tolist(), key=lambda i: len(data[i][0]) // 4)
+        for begin in rng.permutation(np.arange(0, len(order), 25)):
             some = [data[i] for i in order[begin : begin + 25]]
             inputs, mask = _padded([x for x, _ in some])
             wanted = np.zeros_like(mask)

@@ -99,11 +99,26 @@ def test_text_after_and_inside_embedded_elements_is_read():
     )
     assert [b.text for b in main_text.blocks_of(page)] == ["One", "two.", "Let x=1 be given.", "A chart.", "A film.", "Last."]
 
-def test_labeller_is_right_on_unseen_pages():
-    net, features = main_text.train(), main_text.Features()
-    pages = main_text.template_pages(100, seed=77)
-    labels = net.label([features(main_text.blocks_of(page)) for page, _ in pages])
-    assert np.mean(np.concatenate(labels) == np.concatenate([roles for _, roles in pages])) > 0.98
+
+@pytest.fixture(scope="module")
+def labeller():
+    return main_text.train()
+
+
+@pytest.mark.parametrize(("unnamed", "least"), [(0.0, 0.98), (1.0, 0.95)])
+def test_labeller_is_right_on_unseen_pages(labeller, unnamed, least):
+    features, pages = main_text.Features(), main_text.template_pages(300, seed=77, unnamed=unnamed)
+    labels = labeller.label([features(main_text.blocks_of(page)) for page, _ in pages])
+    assert np.mean(np.concatenate(labels) == np.concatenate([roles for _, roles in pages])) > least
+
+
+@pytest.mark.parametrize("shape", ['<div class="entry"><p>{}</p><p>{}</p></div>', "<div><div>{}</div><div>{}</div></div>", '<section id="q7"><p>{}</p><p>{}</p></section>', '<div class="blurb-zone"><p>{}<p>{}</div>'])
+def test_articles_are_found_without_telling_names(labeller, shape):
+    lines = ["The council met on Monday to discuss the budget.", "It will vote next week, the mayor said."]
+    menu = '<div class="k1"><div><a href="/">Home</a></div><div><a href="/n">News</a></div></div>'
+    blocks = main_text.blocks_of(f'<body class="has-sidebar">{menu}{shape.format(*lines)}<div><a href="/i">Imprint</a></div>')
+    kept = labeller.label([main_text.Features()(blocks)])[0]
+    assert [b.text for b, main in zip(blocks, kept, strict=True) if main] == lines
 
 
 def test_rule_measures_match_a_plain_count(docs):
