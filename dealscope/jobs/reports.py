@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.jobs import job_output, load
 from dealscope.jobs.runs import funnel_rows, metric_suite_run
-from dealscope.plans import funnel, reports
+from dealscope.plans import cross_sell, funnel, reports
 from dealscope.session import checkpoint_root
 from dealscope.sources.readers import read_csv
 from dealscope.sources.sinks import write_csv, write_table
@@ -113,3 +113,11 @@ def link_audit_run(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     keys = reports.link_keys(load(spark, base_dir)).checkpoint()
     write_table(keys.where("key is not null and not known").select("link", "key", "rows"), f"{out}/unmatched")
     return _written(spark, reports.link_audit(keys), f"{out}/report")
+
+
+def cross_sell_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write which products are quoted together, and suggest to every customer products it has not been quoted yet."""
+    t = load(spark, base_dir)
+    out = job_output(spark, "cross_sell_run", base_dir, out_dir)
+    rules = _written(spark, cross_sell.product_rules(t.price_lines), f"{out}/rules")
+    return _written(spark, cross_sell.cross_sell(t.price_lines, rules), f"{out}/suggestions")

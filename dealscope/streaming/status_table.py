@@ -123,6 +123,19 @@ def merge_rewritten_files(source: DataFrame, table_path: str, seen_path: str) ->
     fresh.unpersist()
 
 
+def table_stream(spark: SparkSession, source_path: str, files_per_batch: int) -> tuple[DataFrame, DataFrame]:
+    """An exported table as a batch frame and as a stream of its files."""
+    batch_view = spark.read.parquet(source_path)
+    reader = spark.readStream.schema(batch_view.schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFileAge", ANY_AGE)
+    files = batch_view.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + source_path.rstrip("/").rsplit("/", 1)[-1]):
+        # A table stored as one file: stream its folder, keeping only that file name.
+        folder, name = source_path.rstrip("/").rsplit("/", 1)
+        return batch_view, reader.option("pathGlobFilter", name).parquet(folder)
+    return batch_view, reader.parquet(source_path)
+
+
 def run_status_stream(
     spark: SparkSession,
     source_path: str,
@@ -141,16 +154,7 @@ def run_status_stream(
     provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
     if not provider or provider.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    batch_view = spark.read.parquet(source_path)
-    reader = spark.readStream.schema(batch_view.schema).option("maxFilesPerTrigger", files_per_batch)
-    reader = reader.option("maxFileAge", ANY_AGE)
-    files = batch_view.inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + source_path.rstrip("/").rsplit("/", 1)[-1]):
-        # A table stored as one file: stream its folder, keeping only that file name.
-        folder, name = source_path.rstrip("/").rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(source_path)
+    batch_view, stream = table_stream(spark, source_path, files_per_batch)
     state = merge_candidates(status_updates(stream), "opp_id", list(STATUS_FIELDS))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
