@@ -24,8 +24,8 @@ def state_changes(
     state of the row before, which is the state of the previous kept row.
     Rows with a NULL key or NULL first order column do not take part.
     ``bucket`` sets how finely a key's timeline is cut for the neighbour
-    lookup (default: the UTC day of the first order column); a key whose
-    saves crowd into single days can use e.g. ``date_trunc("hour", ts)``.
+    lookup (default: the UTC hour of the first order column); a key whose
+    saves crowd into single hours can use e.g. ``date_trunc("minute", ts)``.
     """
     rows = log.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull())
     linked = with_neighbour(rows, [key], order, [state], "_prev", direction="previous", bucket=bucket)

@@ -3,7 +3,7 @@
 A plain ``lag().over(Window.partitionBy(key))`` sorts every row of a key in
 one task; a key that holds a third of the log would then run alone.  Here
 each key's timeline is cut into buckets by a monotone function of the first
-order column (by default the UTC day).  The window runs per
+order column (by default the UTC hour).  The window runs per
 ``(key, bucket)``, so a hot key spreads over as many tasks as it has
 buckets.  The first (last) row of each bucket then takes its neighbour from
 a per-bucket summary: the last (first) row of the nearest earlier (later)
@@ -44,7 +44,7 @@ def with_neighbour(
         raise ValueError("direction is 'previous' or 'next'")
     keys = list(keys)
     order_cols = _cols(order)
-    bucket = F.to_date(order_cols[0]) if bucket is None else bucket
+    bucket = F.date_trunc("hour", order_cols[0]) if bucket is None else bucket
 
     d = df.withColumn("_bucket", bucket)
     payload = F.struct(*[F.col(c) for c in carry])
