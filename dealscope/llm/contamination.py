Keep texts and unrelated words out of the shuffles of op13_benchmark_leaks

Symptom: Finding benchmark passages shuffled 3.4 times its input: 1715 MB for 0.51 GB of documents.
Evidence: The last join carried every full text (577 MB) though only the id is reported, the hits of rare words were shuffled once for exact and once for near matches, and all words of the texts were counted before those of the benchmark were picked (201 MB).
Fix: Take the id out of the row before the other columns are derived, so that Spark prunes the text; find exact and near places in one window over the hits; join with the benchmark's words before counting.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 685 -> 654 s, shuffle 1.15 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.43 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 105 -> 135 MB; at 6 GB of input CPU 3249 -> 2910 s, shuffle 11.13 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 24.38 -> 24.31 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 336 -> 545 MB; with hot keys, at 0.6 GB of input CPU 395 -> 456 s, shuffle 0.70 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.74 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 118 -> 108 MB.

@@ -65,8 +65,10 @@ def index_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, rare
     owners = staged(cut.join(stretches, "words").select("stretch", "item_id").distinct(), "items")
 
     terms = stretches.select("stretch", F.posexplode("words").alias("offset", "term"))
-    forms = _places(docs).groupBy("form").agg(F.count("*").alias("n")).withColumn("term", _small(F.col("form")))
-    forms = staged(forms.join(terms.select("term").distinct(), "term"), "forms")
+    # Other words are left out before counting: the items have far fewer different words than the texts.
+    asked = staged(terms.select("term").distinct(), "terms")
+    forms = _places(docs).select("form", _small(F.col("form")).alias("term")).join(asked, "term")
+    forms = staged(forms.groupBy("form", "term").agg(F.count("*").alias("n")), "forms")
     counts = forms.groupBy("term").agg(F.sum("n").alias("n"))
 
     # Per stretch, its words with their frequencies in order; a window with an unknown word cannot match.
@@ -89,13 +91,27 @@ def index_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, rare
     return PassageIndex(stretches, owners, hits)
 
 
-def exact_matches(docs: DataFrame, index: PassageIndex, window: int = WINDOW) -> DataFrame:
+def agreeing_places(index: PassageIndex, slack: int = SLACK) -> DataFrame:
+    """Where enough different rare words agree on the beginning of a stretch, give or take ``slack`` words.
+
+    Returns ``row_tag``, ``text_tag``, ``stretch``, ``begin`` and ``exact`` (they agree on this very beginning).
+    Both answers come from one pass over the hits, which are many more than the places left.
+    """
+    line = Window.partitionBy(*_TEXT, "stretch").orderBy("begin")
+
+    def enough(reach: int) -> Column:
+        return F.bit_count(F.bit_or("bit").over(line.rangeBetween(0, reach))) >= F.col("needed")
+
+    places = index.hits.select(*_TEXT, "stretch", "begin", enough(0).alias("exact"), enough(slack).alias("near"))
+    return staged(places.where("near").drop("near").distinct(), "places")
+
+
+def exact_matches(docs: DataFrame, index: PassageIndex, agreeing: DataFrame, window: int = WINDOW) -> DataFrame:
     """Words of the texts inside a passage: ``row_tag``, ``text_tag``, ``stretch`` and ``position``.
 
-    Intersects the lists of the rare words, then compares the remaining words at the places that are left.
+    Compares the remaining words at the ``agreeing`` places whose rare words agree exactly.
     """
-    agreed = index.hits.groupBy(*_TEXT, "stretch", "begin", "needed").agg(F.bit_or("bit").alias("bits"))
-    places = staged(agreed.where(F.bit_count("bits") >= F.col("needed")).select(*_TEXT, "stretch", "begin"), "places")
+    places = agreeing.where("exact").select(*_TEXT, "stretch", "begin")
     texts = docs.withColumns(dict(zip(_TEXT, _tags(docs), strict=True))).join(places.select(*_TEXT).distinct(), _TEXT, "left_semi")
     tokens = texts.select(*_TEXT, F.posexplode(_tokens(F.col("text"))).alias("position", "form")).distinct()
     tokens = tokens.select(*_TEXT, "position", _small(F.col("form")).alias("term"))
@@ -110,15 +126,13 @@ def exact_matches(docs: DataFrame, index: PassageIndex, window: int = WINDOW) ->
     return runs.where(F.col("size") >= F.col("length")).select(*_TEXT, "stretch", "position")
 
 
-def near_matches(index: PassageIndex, slack: int = SLACK) -> DataFrame:
+def near_matches(agreeing: DataFrame) -> DataFrame:
     """Stretches whose rare words stand in a text close to their order: ``row_tag``, ``text_tag``, ``stretch``.
 
-    At least as many different rare words as an exact match needs must place the beginning of the stretch within
-    ``slack`` words, so edited and exact passages are both found.
+    At least as many different rare words as an exact match needs must place the beginning of the stretch at
+    one of the ``agreeing`` places, so edited and exact passages are both found.
     """
-    near = Window.partitionBy(*_TEXT, "stretch").orderBy("begin").rangeBetween(0, slack)
-    found = index.hits.withColumn("bits", F.bit_or("bit").over(near))
-    return found.where(F.bit_count("bits") >= F.col("needed")).select(*_TEXT, "stretch").distinct()
+    return agreeing.select(*_TEXT, "stretch").distinct()
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
@@ -134,7 +148,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
     empty string.  Rows that repeat id and text get the same result.
     """
     index = index_passages(docs, items, window)
-    matches = staged(exact_matches(docs, index, window).distinct(), "matches")
+    agreeing = agreeing_places(index, slack)
+    matches = staged(exact_matches(docs, index, agreeing, window).distinct(), "matches")
     n_hit = matches.select(*_TEXT, "position").distinct().groupBy(*_TEXT).agg(F.count("*").alias("n_hit"))
     name = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
 
@@ -144,7 +159,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
 
     row = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
     rows = docs.select(*_tags(docs), row, F.size(F.array_remove(_tokens(docs["text"]), "")).cast("long").alias("n_words"))
-    found = n_hit.join(listed(matches, "items"), _TEXT).join(listed(near_matches(index, slack), "near_items"), _TEXT, "full")
+    found = n_hit.join(listed(matches, "items"), _TEXT).join(listed(near_matches(agreeing), "near_items"), _TEXT, "full")
     none = F.array().cast("array<string>")
     return rows.join(found, _TEXT, "left").select(
         "row",

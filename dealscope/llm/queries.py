@@ -107,8 +107,10 @@ def benchmark_like_draw(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of every document that stand in a benchmark passage, with a digest of the items found."""
     found = contamination.find_passages(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"))
+    # The id is taken out of the row first, on its own: Spark then leaves the texts out of the joins.
+    found = found.select("row.doc_id", "n_words", "n_hit", "items", "near_items")
     return found.select(
-        "row.doc_id",
+        "doc_id",
         "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),

@@ -71,3 +71,14 @@ def first_difference(a, b):
     """A short description of how two sorted row lists differ."""
     pairs = [(x, y) for x, y in zip(a, b) if x != y][:3]
     return f"{len(a)} vs {len(b)} rows; first differing pairs: {pairs}"
+
+
+def shuffled_columns(df) -> list[str]:
+    """Columns and types that each shuffle of a query carries, as one string per shuffle."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found.append(node.schema().catalogString())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found

@@ -10,7 +10,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from dealscope.llm import collocations, contamination, resampling
+from dealscope.llm import collocations, contamination, queries, resampling
+from tests.compare import shuffled_columns
 
 SMALL = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -142,6 +143,24 @@ def test_an_edited_passage_is_near(spark):
     assert [(r.n_hit, r["items"], r.near_items) for r in (rows[1], rows[2], rows[3])] == [(0, [], ["5"]), (14, ["5"], ["5"]), (0, [], [])]
 
 
+def test_texts_are_not_shuffled_to_report_passages(spark, docs, items, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    carried = shuffled_columns(queries.benchmark_leaks(spark, str(tmp_path)))
+    assert carried and not [columns for columns in carried if "text:string" in columns]
+
+
+def test_places_of_edited_and_repeated_texts(spark):
+    passage = [f"w{i}" for i in range(14)]
+    edited = " ".join([*passage[:6], "new", *passage[6:8], *passage[9:]])
+    docs = spark.createDataFrame([(1, edited), (2, " ".join(passage)), (2, " ".join(passage)), (None, None), (3, "w1 w2")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, " ".join(passage))], "item_id long, text string")
+    places = contamination.agreeing_places(contamination.index_passages(docs, items))
+    assert places.count() == places.distinct().count()
+    rows = contamination.find_passages(docs, items).select("row.doc_id", "n_hit", "items", "near_items").collect()
+    assert Counter((r.doc_id, r.n_hit, *r["items"], *r.near_items) for r in rows) == {(1, 0, "5"): 1, (2, 14, "5", "5"): 2, (None, 0): 1, (3, 0): 1}
+
+
 def test_empty_tables(spark, docs, items, texts):
     no_docs, no_items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert collocations.collocations(no_docs, top=5).isEmpty()
