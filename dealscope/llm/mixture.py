Keep texts out of the shuffles of op1_mix_sources

Symptom: Planning the mix of sources shuffled 2.3 times its input: 1164 MB written and 1743 MB read for 0.51 GB of documents.
Evidence: The window that adds up sizes (579 MB) and the join with the source targets (576 MB) each shuffled every full text, though the plan reports only ids and sizes; the null-safe join used other keys than the window.
Fix: Carry the input's columns one by one and build the row at the end, so that Spark prunes those nobody reads; give window and join the same keys without nulls, so that one shuffle serves both.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 399 -> 324 s, shuffle 1.42 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1722 -> 1093 s, shuffle 14.15 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 282 -> 254 s, shuffle 0.44 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -83,19 +83,23 @@ def curriculum(
     most rows.  Null sources form one source of their own.
     """
     shuffled = F.xxhash64(F.coalesce(docs["doc_id"].cast("string"), F.lit("")), F.length("text"))
-    rows = docs.select(
-        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.col("source"), n_words().alias("size"), shuffled.alias("spot")
-    ).withColumn("bucket", F.pmod("spot", F.lit(BUCKETS)))
+    # The input's columns become a struct only at the end, so that those nobody reads are not shuffled.
+    carried = [docs[f"`{c}`"].alias(f"row_{c}") for c in docs.columns]
+    rows = docs.select(*carried, F.col("source"), n_words().alias("size"), shuffled.alias("spot")).withColumn("bucket", F.pmod("spot", F.lit(BUCKETS)))
     parts = rows.groupBy("source", "bucket").agg(F.sum("size").alias("part_size"))
     before = F.sum("part_size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("part_size")
     parts = parts.withColumn("part_start", before)
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights, max_epochs)
-    known = parts.select(F.col("source").alias("its_source"), F.col("bucket").alias("its_bucket"), "part_start")
-    known = known.join(targets, known["its_source"].eqNullSafe(targets["source"])).drop("source")
-
-    line = Window.partitionBy("source", "bucket").orderBy("spot", "size", F.col("row.doc_id"))
-    placed = rows.withColumn("ahead", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    placed = placed.join(known, placed["source"].eqNullSafe(known["its_source"]) & (placed["bucket"] == known["its_bucket"]))
+    known = parts.select(F.col("source").alias("its_source"), "bucket", "part_start")
+    known = known.join(targets, known["its_source"].eqNullSafe(targets["source"]))
+
+    # Window and join use the same keys without nulls: one shuffle serves both.
+    part = ["source_name", "unnamed", "bucket"]
+    names = {"source_name": F.coalesce(F.col("source").cast("string"), F.lit("")), "unnamed": F.isnull("source")}
+    known = known.withColumns(names).select(*part, "part_start", "source_size", "rank", "target")
+    line = Window.partitionBy(*part).orderBy("spot", "size", "row_doc_id")
+    placed = rows.withColumns(names).drop("source")
+    placed = placed.withColumn("ahead", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")).join(known, part)
     start = F.col("part_start") + F.col("ahead")
     wanted = F.round("target").cast("long")
     # Walk k of the source takes the words from k * source_size on, up to the target.
@@ -111,7 +115,8 @@ def curriculum(
 
     uses = F.filter(F.transform(walks, use), lambda u: (u["words"] > 0) | ((F.col("size") == 0) & (u["walk"] == 0)))
     taken = F.aggregate(uses, F.lit(0).cast("long"), lambda total, u: total + u["words"])
-    return placed.withColumn("uses", uses).select("row", "size", "source_size", "target", taken.alias("taken"), "uses")
+    row = F.struct(*[F.col(f"`row_{c}`").alias(c) for c in docs.columns]).alias("row")
+    return placed.withColumn("uses", uses).select(row, "size", "source_size", "target", taken.alias("taken"), "uses")
 
 
 def in_training_order(plan: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dealscope.llm import licences, main_text, mixture, near_copies, neighbours, packing, quality_model, repeats, rule_cascade, url_rules
+from dealscope.llm import licences, main_text, mixture, near_copies, neighbours, packing, quality_model, queries, repeats, rule_cascade, url_rules
+from tests.compare import shuffled_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # The last column clashes with names that the operators use themselves.
@@ -72,6 +73,20 @@ def test_training_order_holds_the_words_taken(docs):
     assert used.select(F.sum(mixture.n_words())).first()[0] == plan.select(F.sum("taken")).first()[0]
 
 
+def test_mix_shuffles_texts_only_for_those_who_read_them(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    carried = shuffled_columns(queries.source_mix(spark, str(tmp_path)))
+    assert carried and not [columns for columns in carried if "text:string" in columns]
+    whole = shuffled_columns(mixture.curriculum(spark.read.parquet(f"{tmp_path}/documents.parquet")))
+    assert len([columns for columns in whole if "text:string" in columns]) == 1
+
+
+def test_mix_keeps_null_and_empty_sources_apart(spark):
+    docs = spark.createDataFrame([(1, "a b", None), (1, "a b", None), (None, "a b c", ""), (2, None, ""), (3, "a", "x")], "doc_id long, text string, source string")
+    rows = mixture.curriculum(docs).select("row.*", "size", "source_size").collect()
+    assert Counter(map(tuple, rows)) == {(1, "a b", None, 2, 4): 2, (None, "a b c", "", 3, 3): 1, (2, None, "", 0, 3): 1, (3, "a", "x", 1, 1): 1}
+
+
 def test_url_rules(spark):
     urls = ["http://a.net/x", "https://WWW.Example.net/en/1?q=/de/", "http://example.com/de/1", "http://x.org/fr/2#a", "http://badexample.com/de/1", "no scheme", "", None, "http://a.net"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "host long, url string")
