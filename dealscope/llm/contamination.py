Shuffle the words of candidate texts once in op13_benchmark_leaks

Symptom: Comparing benchmark passages word by word shuffled the words of all candidate texts twice.
Evidence: The plan had one exchange to make the words distinct as written, and another to join them in lower case.
Fix: Lower the words before making them distinct, by the same columns as the join.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 685 -> 654 s, shuffle 1.15 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.43 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 105 -> 135 MB; at 6 GB of input CPU 3249 -> 2910 s, shuffle 11.13 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 24.38 -> 24.31 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 336 -> 545 MB; with hot keys, at 0.6 GB of input CPU 395 -> 456 s, shuffle 0.70 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.74 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 118 -> 108 MB.

@@ -113,8 +113,9 @@ def exact_matches(docs: DataFrame, index: PassageIndex, agreeing: DataFrame, win
     """
     places = agreeing.where("exact").select(*_TEXT, "stretch", "begin")
     texts = docs.withColumns(dict(zip(_TEXT, _tags(docs), strict=True))).join(places.select(*_TEXT).distinct(), _TEXT, "left_semi")
-    tokens = texts.select(*_TEXT, F.posexplode(_tokens(F.col("text"))).alias("position", "form")).distinct()
-    tokens = tokens.select(*_TEXT, "position", _small(F.col("form")).alias("term"))
+    tokens = texts.select(*_TEXT, F.posexplode(_tokens(F.col("text"))).alias("position", "form"))
+    # Made distinct by the very columns of the join below, so that one shuffle serves both.
+    tokens = tokens.select(*_TEXT, "position", _small(F.col("form")).alias("term")).distinct()
     wanted = places.join(index.stretches, "stretch")
     length = F.least(F.lit(window), F.size("words")).alias("length")
     wanted = wanted.select(*_TEXT, "stretch", "begin", length, F.posexplode("words").alias("offset", "term"))

@@ -150,6 +150,12 @@ def test_texts_are_not_shuffled_to_report_passages(spark, docs, items, tmp_path)
     assert carried and not [columns for columns in carried if "text:string" in columns]
 
 
+def test_words_of_texts_are_shuffled_once(docs, items):
+    index = contamination.index_passages(docs, items)
+    carried = shuffled_columns(contamination.exact_matches(docs, index, contamination.agreeing_places(index)))
+    assert len([columns for columns in carried if re.search("position:int,(term|form):string>", columns)]) == 1
+
+
 def test_places_of_edited_and_repeated_texts(spark):
     passage = [f"w{i}" for i in range(14)]
     edited = " ".join([*passage[:6], "new", *passage[6:8], *passage[9:]])
